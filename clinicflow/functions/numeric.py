@@ -48,3 +48,36 @@ def count_where(pred: Column) -> Column:
 def sum_where(value: Column | str, pred: Column) -> Column:
     """Sum of ``value`` over rows where ``pred`` is true; NULL when none."""
     return F.sum(F.when(pred, _col(value)))
+
+
+def exact_mean_parts(value: Column | str, scale: int = 6) -> dict[str, Column]:
+    """Aggregates for ``exact_mean_rounded``: an exact decimal sum and counts.
+
+    Values with at most ``scale`` decimals are summed exactly as decimals, so
+    the mean does not depend on the order in which partitions are added up.
+    """
+    v = _col(value)
+    dec = v.try_cast(f"decimal(38,{scale})")
+    return {
+        "_exact_sum": F.sum(dec),
+        "_exact_n": F.count(dec),
+        "_n": F.count(v),
+        "_float_mean": F.avg(v),
+    }
+
+
+def exact_mean_rounded(digits: int, scale: int = 6) -> Column:
+    """Mean from ``exact_mean_parts`` rounded to ``digits``, ties away from zero, as a double.
+
+    The rounding is integer division on the exact sum, so ties are decided
+    exactly. Groups holding values a decimal cannot carry (NaN, infinities)
+    fall back to the double mean, so NaN still propagates.
+    """
+    units = (F.col("_exact_sum") * F.lit(10**scale)).cast("decimal(38,0)")
+    n = F.col("_exact_n").cast("decimal(38,0)")
+    num = (F.abs(units) * F.lit(2 * 10**digits) + n * F.lit(10**scale)).cast("decimal(38,0)")
+    den = (n * F.lit(2 * 10**scale)).cast("decimal(38,0)")
+    quotient = ((num - F.pmod(num, den)) / den).cast("long")
+    rounded = F.signum(units) * quotient.cast("double") / F.lit(float(10**digits))
+    exact_ok = (F.col("_exact_n") == F.col("_n")) & (F.col("_n") > 0)
+    return F.when(exact_ok, rounded).otherwise(round_half_away("_float_mean", digits))

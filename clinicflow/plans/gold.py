@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import age_band, age_years, month_start
-from clinicflow.functions.numeric import count_where, rate_pct, round_half_away, sum_where
+from clinicflow.functions.numeric import (
+    count_where,
+    exact_mean_parts,
+    exact_mean_rounded,
+    rate_pct,
+    sum_where,
+)
 from clinicflow.operators.joins import join_rollup_zero_fill
 
 # Reporting date for ages when none is given: the first day after the
@@ -105,7 +111,9 @@ def agg_monthly_appointments(appointments: DataFrame) -> DataFrame:
 def agg_lab_results_by_test(lab_results: DataFrame) -> DataFrame:
     """Per test, unit and month: count, rounded mean, low and high counts, abnormal share.
 
-    NULL units and months are groups of their own. Sorted by test, then month.
+    NULL units and months are groups of their own. The mean is rounded from an
+    exact decimal sum, so a tie rounds the same way however the rows were
+    partitioned. Sorted by test, then month.
     """
     flag = F.col("result_flag")
     return (
@@ -114,12 +122,12 @@ def agg_lab_results_by_test(lab_results: DataFrame) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("total_results"),
-            F.avg("result_value").alias("_mean"),
+            *[agg.alias(name) for name, agg in exact_mean_parts("result_value").items()],
             count_where(flag == "low").alias("low_results"),
             count_where(flag == "high").alias("high_results"),
             count_where(flag != "normal").alias("_abnormal"),
         )
-        .withColumn("avg_value", round_half_away("_mean", 2))
+        .withColumn("avg_value", exact_mean_rounded(2))
         .withColumn("abnormal_rate_pct", rate_pct(F.col("_abnormal"), F.col("total_results")))
         .select(*LAB_MONTHLY_COLUMNS)
         .orderBy(F.col("test_name").asc_nulls_last(), F.col("month").asc_nulls_last())
