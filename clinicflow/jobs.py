@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.plans import checks, gold, profiles, reports, silver
 from clinicflow.session import default_warehouse
+from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.layers import Warehouse
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME, read_export
 
@@ -338,3 +339,17 @@ def quality_report(spark, source_dir, fail_on_error=True):
     if failed:
         raise checks.QualityGateError(failed)
     return spark.createDataFrame(rows, report.schema)
+
+
+# Export.
+
+
+def csv_export(spark, source_dir, out_dir=None, table="patients"):
+    """Write a raw export as headed CSV part files and return the rows read back as text.
+
+    Padding, case, Unicode, quotes and commas survive the round trip; NULL
+    reads back as NULL. ``out_dir`` defaults to a folder next to the warehouse.
+    """
+    out = out_dir or f"{default_warehouse(spark, source_dir)}/exports/{table}.csv"
+    write_csv(ClinicExports(spark, source_dir).raw(table), out)
+    return read_csv_text(spark, out, multi_line=True)

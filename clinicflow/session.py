@@ -42,16 +42,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written tables: ``spark.checkpoint.dir``.
 
     Written tables, exports and streaming checkpoints live below it so that
     every executor sees them and they survive the loss of any one machine.
+    When no checkpoint folder is configured the session's warehouse folder
+    (``spark.sql.warehouse.dir``) is used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return path.rstrip("/")
 
 
