@@ -30,6 +30,10 @@ from clinicflow.sources.layers import Warehouse
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME, read_export
 
 
+# Exports that are small, fixed lookups rather than growing tables.
+FIXED_LOOKUPS = frozenset({"lab_reference_ranges"})
+
+
 class ClinicExports:
     """Raw exports of one folder and the silver and gold tables derived from them (lazy)."""
 
@@ -47,16 +51,27 @@ class ClinicExports:
         self.as_of = as_of
         self.load_time = load_time
 
-    def raw(self, name: str) -> DataFrame:
-        return read_export(self.spark, self.source_dir, name, self.fmt)
+    def raw(self, name: str, spread: bool | None = None) -> DataFrame:
+        """One raw export; narrow scans are spread over the cores unless ``spread`` is False.
+
+        The reference-range export is a fixed lookup of a dozen rows and is
+        never spread.
+        """
+        if spread is None:
+            spread = name not in FIXED_LOOKUPS
+        return read_export(self.spark, self.source_dir, name, self.fmt, spread=spread)
 
     @cached_property
     def stg_patients(self) -> DataFrame:
         return silver.stg_patients(self.raw("patients"), self.load_time)
 
+    @cached_property
+    def patient_keys(self) -> DataFrame:
+        return silver.patient_keys(self.raw("patients"))
+
     @cached_property
     def stg_appointments(self) -> DataFrame:
-        return silver.stg_appointments(self.raw("appointments"), self.stg_patients, self.load_time)
+        return silver.stg_appointments(self.raw("appointments"), self.patient_keys, self.load_time)
 
     @cached_property
     def stg_lab_results(self) -> DataFrame:
@@ -224,7 +239,7 @@ def appointment_removals(spark, source_dir):
 def lab_results_unknown_patient(spark, source_dir):
     """Silver lab results whose patient is not a silver patient."""
     ex = ClinicExports(spark, source_dir)
-    return reports.lab_results_unknown_patient(ex.stg_lab_results, ex.stg_patients)
+    return reports.lab_results_unknown_patient(ex.stg_lab_results, ex.patient_keys)
 
 
 def approx_active_patients(spark, source_dir):

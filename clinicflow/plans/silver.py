@@ -71,6 +71,15 @@ def stg_patients(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> Dat
     return dedup_latest(cleaned, ["patient_id"], [F.col("_ingested_at").desc()])
 
 
+def patient_keys(raw: DataFrame) -> DataFrame:
+    """Distinct trimmed patient IDs: the keys of ``stg_patients``, without building it.
+
+    Only the ID column is read and deduplicated, which is all the orphan
+    filter of the appointments needs.
+    """
+    return raw.select(clean_trim("patient_id").alias("patient_id")).distinct()
+
+
 def clean_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Row-wise cleaning of raw appointments, before deduplication."""
     raw = with_load_time(raw, load_time)
@@ -92,7 +101,8 @@ def stg_appointments(
 ) -> DataFrame:
     """One cleaned row per trimmed appointment_id, for known patients only.
 
-    Deduplication comes first and the orphan filter second, so when the
+    ``patients`` holds the known ``patient_id`` values (``stg_patients`` or
+    ``patient_keys``). Deduplication comes first and the orphan filter second, so when the
     surviving copy points at an unknown patient the appointment is dropped.
     """
     cleaned = clean_appointments(raw, load_time)

@@ -35,10 +35,35 @@ RAW_COLUMNS = {
 DEFAULT_LOAD_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-def read_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A single large file stored as one row group is read by one task, which
+    would then run every cleaning expression alone. When the scan is that
+    narrow, one cheap shuffle lets every core work; a scan of many files
+    already has enough partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hash of a per-task row sequence: an even spread that a retried task
+    # reproduces exactly, without the sort a round-robin split needs.
+    seq = df.withColumn("_spread", F.monotonically_increasing_id())
+    return seq.repartition(cores, F.col("_spread")).drop("_spread")
+
+
+def read_export(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    fmt: str = "parquet",
+    spread: bool = True,
+) -> DataFrame:
     """Read one raw export ``<source_dir>/<name>.<fmt>`` with every column as text.
 
-    ``fmt`` is ``"parquet"`` or ``"csv"`` (headed, as the clinic systems write it).
+    ``fmt`` is ``"parquet"`` or ``"csv"`` (headed, as the clinic systems write
+    it). With ``spread`` a narrow scan is spread over all cores; pass
+    ``spread=False`` to keep the stored row order.
     """
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
@@ -47,7 +72,8 @@ def read_export(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
         df = read_csv_text(spark, path)
     else:
         df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    return spread_narrow_scan(df) if spread else df
 
 
 def load_time_column(load_time: dt.datetime | str | Column | None) -> Column:
