@@ -21,13 +21,13 @@ def read_feed(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the export files arriving under ``path``, oldest first.
+    """Stream the export files arriving under ``path`` (sub-folders included), oldest first.
 
     Without ``schema`` the schema is taken from the files already present.
     """
     if schema is None:
-        schema = spark.read.format(fmt).load(path).schema
-    reader = spark.readStream.format(fmt).schema(schema)
+        schema = spark.read.format(fmt).option("recursiveFileLookup", "true").load(path).schema
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
