@@ -368,3 +368,22 @@ def csv_export(spark, source_dir, out_dir=None, table="patients"):
     out = out_dir or f"{default_warehouse(spark, source_dir)}/exports/{table}.csv"
     write_csv(ClinicExports(spark, source_dir).raw(table), out)
     return read_csv_text(spark, out, multi_line=True)
+
+
+# Further reports.
+
+
+def appointment_type_mix(spark, source_dir):
+    """Bookings, no-show rate and revenue per appointment type and month."""
+    return reports.appointment_type_mix(ClinicExports(spark, source_dir).stg_appointments)
+
+
+def provider_monthly_minutes(spark, source_dir):
+    """Completed visits and their minutes per provider and month."""
+    return reports.provider_monthly_minutes(ClinicExports(spark, source_dir).stg_appointments)
+
+
+def patient_lab_summary(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
+    """Lab results and abnormal share per known patient, with age band."""
+    ex = ClinicExports(spark, source_dir, as_of=as_of)
+    return reports.patient_lab_summary(ex.stg_lab_results, ex.dim_patients)

@@ -301,3 +301,82 @@ def approx_active_patients(appointments: DataFrame, rsd: float = 0.01) -> DataFr
         .agg(F.approx_count_distinct("patient_id", rsd).cast("long").alias("active_patients_approx"))
         .orderBy(month_order())
     )
+
+
+def appointment_type_mix(appointments: DataFrame) -> DataFrame:
+    """Per appointment type and month: bookings, completed, no-shows, no-show rate, revenue.
+
+    Revenue is the completed bookings' prices (0 when none). Sorted by type,
+    then month, NULLs last.
+    """
+    status = F.col("status")
+    return (
+        appointments.groupBy("appointment_type", month_start("scheduled_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("appointments"),
+            count_where(status == "completed").alias("completed"),
+            count_where(status == "no_show").alias("no_shows"),
+            F.coalesce(F.sum(F.when(status == "completed", F.col("price_usd"))), F.lit(0))
+            .cast("decimal(38,2)")
+            .alias("revenue_usd"),
+        )
+        .withColumn("no_show_rate_pct", rate_pct(F.col("no_shows"), F.col("appointments")))
+        .select(
+            "appointment_type", "month", "appointments", "completed", "no_shows",
+            "no_show_rate_pct", "revenue_usd",
+        )
+        .orderBy(F.col("appointment_type").asc_nulls_last(), month_order())
+    )
+
+
+def provider_monthly_minutes(appointments: DataFrame) -> DataFrame:
+    """Per provider and month: bookings, completed visits, their minutes and mean length.
+
+    Minutes sum the valid durations of completed visits (0 when none); the
+    mean is over completed visits with a duration, 1 decimal, ties away from
+    zero, NULL when there is none.
+    """
+    completed = F.col("status") == "completed"
+    minutes = F.when(completed, F.col("duration_minutes"))
+    return (
+        appointments.groupBy("provider_name", month_start("scheduled_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("appointments"),
+            count_where(completed).alias("completed"),
+            F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias("completed_minutes"),
+            F.count(minutes).alias("_timed"),
+        )
+        .withColumn(
+            "avg_completed_minutes",
+            round_half_away(
+                F.try_divide(F.col("completed_minutes").cast("double"), F.col("_timed").cast("double")), 1
+            ),
+        )
+        .drop("_timed")
+        .orderBy(F.col("provider_name").asc_nulls_last(), month_order())
+    )
+
+
+def patient_lab_summary(lab_results: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per known patient with lab results: age band, results, abnormal results and share, last draw.
+
+    Results are reduced to one row per patient before the join, so both
+    sides of the join hold one row per patient.
+    """
+    per_patient = (
+        lab_results.filter(F.col("patient_id").isNotNull())
+        .groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).alias("results"),
+            count_where(F.col("result_flag") != "normal").alias("abnormal_results"),
+            F.max("collected_at").alias("last_collected_at"),
+        )
+    )
+    return (
+        per_patient.join(dim.select("patient_id", "age_group"), "patient_id", "inner")
+        .withColumn("abnormal_rate_pct", rate_pct(F.col("abnormal_results"), F.col("results")))
+        .select(
+            "patient_id", "age_group", "results", "abnormal_results",
+            "abnormal_rate_pct", "last_collected_at",
+        )
+    )
