@@ -109,4 +109,4 @@ def full_refresh(
     _, failures = build_models(warehouse, as_of)
     if failures:
         raise QualityGateError(failures)
-    return layer_row_counts(spark)
+    return layer_row_counts(spark, warehouse=warehouse)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.sources.files import list_entries
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -49,53 +51,66 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def stored_tables(self, layer: str) -> list[str]:
+        """Names of the tables stored in ``layer``'s folder, sorted."""
+        return [name for name, _, is_dir in list_entries(self.spark, f"{self.root}/{layer}") if is_dir]
 
-def layer_catalog(spark: SparkSession, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """Stored tables of ``layers`` as (table_schema, table_name), in layer order, then by name."""
-    parts = []
-    for rank, layer in enumerate(layers):
-        if not spark.catalog.databaseExists(layer):
-            continue
-        parts.append(
-            spark.sql(f"SHOW TABLES IN {layer}")
-            .filter(~F.col("isTemporary"))
-            .select(
-                F.lit(layer).alias("table_schema"),
-                F.col("tableName").alias("table_name"),
-                F.lit(rank).alias("_layer_rank"),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "table_schema string, table_name string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_layer_rank", "table_name").drop("_layer_rank")
 
+def layer_catalog(
+    spark: SparkSession,
+    layers: Sequence[str] = LAYERS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Stored tables of ``layers`` as (table_schema, table_name), in layer order, then by name.
 
-def layer_row_counts(spark: SparkSession, layers: Sequence[str] = LAYERS) -> DataFrame:
+    With a ``warehouse`` the tables are those stored in its folders, which
+    holds across sessions; without one, those registered in the session
+    catalog.
+    """
+    rows = [(layer, name) for _, layer, name in _stored(spark, layers, warehouse)]
+    return spark.createDataFrame(rows, "table_schema string, table_name string")
+
+
+def layer_row_counts(
+    spark: SparkSession,
+    layers: Sequence[str] = LAYERS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Row count of every stored table of ``layers``, bronze first, then silver, then gold.
 
-    The table list is catalog metadata; each count is a distributed aggregate
-    and all of them run as one union, so one action returns every count.
+    The table list is metadata; each count is a distributed aggregate and all
+    of them run as one union, so one action returns every count.
     """
-    names = [
-        (rank, r.table_schema, r.table_name)
-        for rank, layer in enumerate(layers)
-        for r in layer_catalog(spark, [layer]).collect()
-    ]
+    names = _stored(spark, layers, warehouse)
     if not names:
         return spark.createDataFrame([], "table_schema string, table_name string, n_rows long")
+    read = warehouse.table if warehouse else (lambda layer, name: spark.table(f"{layer}.{name}"))
     parts = [
-        spark.table(f"{schema}.{name}").agg(
-            F.lit(schema).alias("table_schema"),
+        read(layer, name).agg(
+            F.lit(layer).alias("table_schema"),
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("n_rows"),
             F.lit(rank).alias("_layer_rank"),
         )
-        for rank, schema, name in names
+        for rank, layer, name in names
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("_layer_rank", "table_name").drop("_layer_rank")
+
+
+def _stored(
+    spark: SparkSession, layers: Sequence[str], warehouse: Warehouse | None
+) -> list[tuple[int, str, str]]:
+    """(layer rank, layer, table) of the stored tables, in layer order, then by name."""
+    found = []
+    for rank, layer in enumerate(layers):
+        if warehouse is not None:
+            names = warehouse.stored_tables(layer)
+        elif spark.catalog.databaseExists(layer):
+            names = sorted(t.name for t in spark.catalog.listTables(layer) if not t.isTemporary)
+        else:
+            names = []
+        found.extend((rank, layer, n) for n in names)
+    return found

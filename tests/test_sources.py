@@ -58,6 +58,11 @@ def test_ingest_adds_lineage_and_replaces(spark, scratch):
     assert ("bronze", "things") in cat and ("bronze", "alpha") in cat
     counts = {r.table_name: r.n_rows for r in layer_row_counts(spark, ["bronze"]).collect()}
     assert counts["things"] == 2
+    stored = [tuple(r) for r in layer_row_counts(spark, warehouse=wh).collect()]
+    assert stored == [("bronze", "alpha", 1), ("bronze", "things", 2)]
+    assert [tuple(r) for r in layer_catalog(spark, warehouse=wh).collect()] == [
+        ("bronze", "alpha"), ("bronze", "things"),
+    ]
 
 
 def test_ingest_fails_on_empty_folder(spark, scratch):
