@@ -23,7 +23,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import checks, gold, profiles, reports, silver
+from clinicflow.plans import checks, gold, profiles, refresh, reports, silver
 from clinicflow.session import default_warehouse
 from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.layers import Warehouse
@@ -89,6 +89,16 @@ class ClinicExports:
     def agg_lab_results_by_test(self) -> DataFrame:
         return gold.agg_lab_results_by_test(self.stg_lab_results)
 
+    def stored_tables(self, warehouse: str | None = None) -> dict[str, DataFrame]:
+        """The six models built once each into the warehouse and read back.
+
+        Jobs that read several models (the quality checks) use the stored
+        tables, so no model is computed more than once per job.
+        """
+        wh = Warehouse(self.spark, warehouse or default_warehouse(self.spark, self.source_dir))
+        built, _ = refresh.build_models(wh, self.as_of, bronze=self.raw, run_checks=False)
+        return built
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "stg_patients": self.stg_patients,
@@ -311,17 +321,17 @@ def lab_range_lookup(spark, source_dir):
 
 def check_unique(spark, source_dir):
     """Duplicated values in the five columns declared unique."""
-    return checks.unique_violations(ClinicExports(spark, source_dir).tables())
+    return checks.unique_violations(ClinicExports(spark, source_dir).stored_tables())
 
 
 def check_not_null(spark, source_dir):
     """Rows with NULL in the nine columns declared not null."""
-    return checks.not_null_violations(ClinicExports(spark, source_dir).tables())
+    return checks.not_null_violations(ClinicExports(spark, source_dir).stored_tables())
 
 
 def check_accepted_values(spark, source_dir):
     """Values outside the declared lists."""
-    return checks.accepted_values_violations(ClinicExports(spark, source_dir).tables())
+    return checks.accepted_values_violations(ClinicExports(spark, source_dir).stored_tables())
 
 
 def check_relationships(spark, source_dir):
@@ -346,7 +356,7 @@ def quality_report(spark, source_dir, fail_on_error=True):
     ``QualityGateError``, failing the build; the report has one row per check,
     so it is collected once and returned as a small DataFrame.
     """
-    report = checks.quality_report(ClinicExports(spark, source_dir).tables())
+    report = checks.quality_report(ClinicExports(spark, source_dir).stored_tables())
     if not fail_on_error:
         return report
     rows = report.collect()

@@ -66,21 +66,29 @@ def model_builders(
 def build_models(
     warehouse: Warehouse,
     as_of: dt.date | str | None = gold.DEFAULT_AS_OF,
+    bronze: Callable[[str], DataFrame] | None = None,
+    run_checks: bool = True,
 ) -> tuple[dict[str, DataFrame], list[tuple[Check, int]]]:
-    """Build silver and gold from the stored bronze tables, checking each model after it.
+    """Build silver and gold in order, storing each model and reading it back.
 
+    ``bronze`` returns a raw table by name (default: the warehouse's bronze
+    tables). With ``run_checks`` each model's declared checks run right after
+    it, and a model whose checks fail blocks the models that depend on it.
     Returns the stored models and the failed checks with their counts.
     """
     built: dict[str, DataFrame] = {}
     blocked: set[str] = set()
     failures: list[tuple[Check, int]] = []
     done: set[Check] = set()
-    builders = model_builders(lambda n: warehouse.table("bronze", n), built, as_of)
+    bronze = bronze or (lambda n: warehouse.table("bronze", n))
+    builders = model_builders(bronze, built, as_of)
     for name, layer, upstream in MODELS:
         if any(u in blocked or u not in built for u in upstream):
             blocked.add(name)
             continue
         built[name] = warehouse.save(builders[name](), layer, name)
+        if not run_checks:
+            continue
         ready = [
             c for c in DECLARED_CHECKS
             if c not in done and name in c.depends_on and all(d in built for d in c.depends_on)

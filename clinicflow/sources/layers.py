@@ -35,18 +35,23 @@ class Warehouse:
         location = f"{self.root}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
 
-    def register(self, layer: str, name: str) -> None:
+    def register(self, layer: str, name: str, schema=None) -> None:
         """Point ``<layer>.<name>`` at the table's folder (metadata only)."""
         self.ensure_layer(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
+        self.spark.catalog.createTable(
+            f"{layer}.{name}", path=self.path(layer, name), source="parquet", schema=schema
+        )
 
     def save(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace ``<layer>.<name>`` with ``df`` and return the stored table."""
+        """Replace ``<layer>.<name>`` with ``df`` and return the stored table.
+
+        The schema is known from ``df``, so reading back needs no inference.
+        """
         path = self.path(layer, name)
         df.write.mode("overwrite").parquet(path)
-        self.register(layer, name)
-        return self.spark.read.parquet(path)
+        self.register(layer, name, df.schema)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

@@ -34,12 +34,6 @@ from clinicflow.plans.silver import clean_appointments
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME
 from clinicflow.streaming.common import read_batches, read_feed, write_batch
 
-PARTIAL_SCHEMA = (
-    "month date, total long, completed long, cancelled long, no_shows long, "
-    "revenue decimal(38,2), patient_id string"
-)
-
-
 def monthly_partials(batch: DataFrame) -> DataFrame:
     """One micro-batch's figures per month, and its distinct (month, patient) pairs.
 
@@ -78,7 +72,9 @@ def start_monthly_appointments_stream(
 ) -> StreamingQuery:
     """Start the stream from the appointment feed at ``source``.
 
-    ``patients`` is the complete silver patient table. The checkpoint holds
+    ``patients`` holds the known patient IDs (the silver patient table or its
+    keys); it is re-read in every micro-batch, so pass a stored or
+    checkpointed table rather than a long plan. The checkpoint holds
     the offsets and the set of appointment IDs seen, so a restarted query
     resumes after the last committed batch.
     """
