@@ -43,8 +43,13 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     narrow, one cheap shuffle lets every core work; a scan of many files
     already has enough partitions and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave partitioning to Spark.
+        return df
+    if partitions >= cores:
         return df
     # Hash of a per-task row sequence: an even spread that a retried task
     # reproduces exactly, without the sort a round-robin split needs.
@@ -77,15 +82,22 @@ def read_export(
 
 
 def load_time_column(load_time: dt.datetime | str | Column | None) -> Column:
-    """The ``_ingested_at`` value: a fixed load time, or now when ``None``."""
+    """The ``_ingested_at`` value: a fixed load time (naive times are UTC), or now when ``None``.
+
+    A fixed time becomes an absolute instant (microseconds since the epoch),
+    so it does not depend on the session time zone.
+    """
     if load_time is None:
         return F.current_timestamp()
     if isinstance(load_time, Column):
         return load_time
     if isinstance(load_time, str):
         load_time = dt.datetime.fromisoformat(load_time)
-    text = load_time.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(text))
+    if load_time.tzinfo is None:
+        load_time = load_time.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (load_time - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def with_load_time(df: DataFrame, load_time: dt.datetime | str | Column | None) -> DataFrame:
