@@ -397,3 +397,14 @@ def patient_lab_summary(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
     """Lab results and abnormal share per known patient, with age band."""
     ex = ClinicExports(spark, source_dir, as_of=as_of)
     return reports.patient_lab_summary(ex.stg_lab_results, ex.dim_patients)
+
+
+def no_show_by_weekday_hour(spark, source_dir):
+    """No-show rate per weekday and hour of the visit."""
+    return reports.no_show_by_weekday_hour(ClinicExports(spark, source_dir).stg_appointments)
+
+
+def patient_retention_cohorts(spark, source_dir):
+    """Signup-month cohorts and the months in which their patients booked."""
+    ex = ClinicExports(spark, source_dir)
+    return reports.patient_retention_cohorts(ex.stg_patients, ex.stg_appointments)

@@ -380,3 +380,68 @@ def patient_lab_summary(lab_results: DataFrame, dim: DataFrame) -> DataFrame:
             "abnormal_rate_pct", "last_collected_at",
         )
     )
+
+
+def no_show_by_weekday_hour(appointments: DataFrame) -> DataFrame:
+    """No-show rate per ISO weekday (1 = Monday) and hour of the visit, to plan reminders.
+
+    A visit without a time falls in the NULL weekday and hour. Sorted by
+    weekday, then hour.
+    """
+    at = F.col("scheduled_at")
+    return (
+        appointments.groupBy(
+            (F.weekday(at) + 1).alias("weekday"),
+            F.date_format(at, "EEEE").alias("weekday_name"),
+            F.hour(at).alias("hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("appointments"),
+            count_where(F.col("status") == "no_show").alias("no_shows"),
+        )
+        .withColumn("no_show_rate_pct", rate_pct(F.col("no_shows"), F.col("appointments")))
+        .orderBy(F.col("weekday").asc_nulls_last(), F.col("hour").asc_nulls_last())
+    )
+
+
+def patient_retention_cohorts(patients: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Patients of each signup month who booked in each month relative to signup.
+
+    ``months_since_signup`` counts calendar months from the signup month to
+    the visit month (negative when a visit precedes the recorded signup).
+    ``active_patients`` books at least one appointment of any status in that
+    month; ``retention_pct`` is their share of the cohort. Patients without a
+    signup time form the NULL cohort. Visits are reduced to distinct
+    (patient, month) pairs before the join, so a patient with many visits
+    adds at most one row per month.
+    """
+    cohorts = patients.select("patient_id", month_start("signup_at").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_patients"))
+    visits = appointments.select("patient_id", month_start("scheduled_at").alias("month")).distinct()
+    active = (
+        visits.join(cohorts, "patient_id", "inner")
+        .withColumn(
+            "months_since_signup",
+            (
+                (F.year("month") - F.year("cohort_month")) * 12
+                + F.month("month") - F.month("cohort_month")
+            ).cast("int"),
+        )
+        .groupBy("cohort_month", "months_since_signup")
+        .agg(F.count(F.lit(1)).alias("active_patients"))
+    )
+    joined = active.join(
+        sizes.withColumnRenamed("cohort_month", "_cohort"),
+        active["cohort_month"].eqNullSafe(F.col("_cohort")),
+        "inner",
+    )
+    return (
+        joined.select(
+            "cohort_month",
+            "months_since_signup",
+            "cohort_patients",
+            "active_patients",
+            rate_pct(F.col("active_patients"), F.col("cohort_patients")).alias("retention_pct"),
+        )
+        .orderBy(F.col("cohort_month").asc_nulls_last(), F.col("months_since_signup").asc_nulls_last())
+    )
