@@ -192,11 +192,15 @@ def abnormal_by_test(spark, source_dir):
 
 
 def cleaning_audit(spark, source_dir):
-    """Rows removed by cleaning for patients, appointments and lab results."""
+    """Rows removed by cleaning for patients, appointments and lab results.
+
+    Silver patients hold one row per distinct trimmed ID, so their count is
+    taken from the ID column alone.
+    """
     ex = ClinicExports(spark, source_dir)
     return reports.cleaning_audit(
         [
-            ("patients", ex.raw("patients"), ex.stg_patients),
+            ("patients", ex.raw("patients"), ex.patient_keys),
             ("appointments", ex.raw("appointments"), ex.stg_appointments),
             ("lab_results", ex.raw("lab_results"), ex.stg_lab_results),
         ]

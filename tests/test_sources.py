@@ -69,3 +69,13 @@ def test_ingest_fails_on_empty_folder(spark, scratch):
     os.makedirs(os.path.join(scratch, "empty"))
     with pytest.raises(FileNotFoundError):
         ingest_directory(spark, os.path.join(scratch, "empty"), Warehouse(spark, scratch))
+
+
+def test_csv_delimiter_and_quoted_line_breaks(spark, scratch):
+    # Made-up remarks for the test: a quoted line break and a semicolon inside a value.
+    rows = [("L1", "line one\nline two"), ("L2", "a;b"), ("L3", None)]
+    df = spark.createDataFrame(rows, "id string, remark string")
+    path = os.path.join(scratch, "remarks.csv")
+    write_csv(df, path, delimiter=";")
+    back = read_csv_text(spark, path, delimiter=";", multi_line=True)
+    assert blank_as_null(back.collect()) == blank_as_null(df.collect())
