@@ -130,3 +130,10 @@ def test_exact_mean_rounding_decides_ties_exactly(spark):
     out = dict(agg.select("g", numeric.exact_mean_rounded(2).alias("m")).collect())
     assert out["g"] == 3.08
     assert math.isnan(out["n"])
+
+
+def test_age_defaults_to_today(spark):
+    df = spark.createDataFrame([(dt.date(1990, 6, 15),), (dt.date(2001, 1, 1),)], "dob date")
+    ages = [r[0] for r in df.select(dates.age_years("dob")).collect()]
+    this_year = dt.date.today().year
+    assert ages == [this_year - 1990, this_year - 2001]

@@ -79,3 +79,13 @@ def test_csv_delimiter_and_quoted_line_breaks(spark, scratch):
     write_csv(df, path, delimiter=";")
     back = read_csv_text(spark, path, delimiter=";", multi_line=True)
     assert blank_as_null(back.collect()) == blank_as_null(df.collect())
+
+
+def test_ingest_without_load_time_stamps_one_current_time(spark, scratch):
+    raw_dir = os.path.join(scratch, "raw")
+    write_csv(spark.createDataFrame([(str(i),) for i in range(50)], "k string"), os.path.join(raw_dir, "keys.csv"))
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ingest_directory(spark, raw_dir, Warehouse(spark, os.path.join(scratch, "wh")))
+    stamps = spark.table("bronze.keys").select("_ingested_at").distinct().collect()
+    assert len(stamps) == 1
+    assert abs((stamps[0][0] - before).total_seconds()) < 600
