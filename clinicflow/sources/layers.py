@@ -36,9 +36,19 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
 
     def register(self, layer: str, name: str, schema=None) -> None:
-        """Point ``<layer>.<name>`` at the table's folder (metadata only)."""
+        """Point ``<layer>.<name>`` at the table's folder (metadata only).
+
+        An existing registration is replaced only when it is an external
+        table, whose drop removes no data; a managed table of the same name
+        is left alone and reported.
+        """
         self.ensure_layer(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+        qualified = f"{layer}.{name}"
+        if self.spark.catalog.tableExists(qualified):
+            kind = self.spark.catalog.getTable(qualified).tableType
+            if kind == "MANAGED":
+                raise RuntimeError(f"{qualified} is a managed table; not replacing it")
+            self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(
             f"{layer}.{name}", path=self.path(layer, name), source="parquet", schema=schema
         )

@@ -89,3 +89,14 @@ def test_ingest_without_load_time_stamps_one_current_time(spark, scratch):
     stamps = spark.table("bronze.keys").select("_ingested_at").distinct().collect()
     assert len(stamps) == 1
     assert abs((stamps[0][0] - before).total_seconds()) < 600
+
+
+def test_managed_table_of_the_same_name_is_not_replaced(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    spark.sql("DROP TABLE IF EXISTS gold.kept_managed")
+    spark.range(3).write.saveAsTable("gold.kept_managed")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    with pytest.raises(RuntimeError, match="managed"):
+        wh.save(spark.range(1), "gold", "kept_managed")
+    assert spark.table("gold.kept_managed").count() == 3
+    spark.sql("DROP TABLE gold.kept_managed")
