@@ -35,20 +35,24 @@ class Warehouse:
         location = f"{self.root}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
 
-    def register(self, layer: str, name: str, schema=None) -> None:
-        """Point ``<layer>.<name>`` at the table's folder (metadata only).
+    def _replaceable(self, layer: str, name: str) -> bool:
+        """Whether ``<layer>.<name>`` is registered; raises if it is a managed table.
 
-        An existing registration is replaced only when it is an external
-        table, whose drop removes no data; a managed table of the same name
-        is left alone and reported.
+        Only external registrations are replaced, since dropping them removes
+        no data; a managed table of the same name is left alone.
         """
-        self.ensure_layer(layer)
         qualified = f"{layer}.{name}"
-        if self.spark.catalog.tableExists(qualified):
-            kind = self.spark.catalog.getTable(qualified).tableType
-            if kind == "MANAGED":
-                raise RuntimeError(f"{qualified} is a managed table; not replacing it")
-            self.spark.sql(f"DROP TABLE {qualified}")
+        if not (self.spark.catalog.databaseExists(layer) and self.spark.catalog.tableExists(qualified)):
+            return False
+        if self.spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise RuntimeError(f"{qualified} is a managed table; not replacing it")
+        return True
+
+    def register(self, layer: str, name: str, schema=None) -> None:
+        """Point ``<layer>.<name>`` at the table's folder (metadata only)."""
+        self.ensure_layer(layer)
+        if self._replaceable(layer, name):
+            self.spark.sql(f"DROP TABLE {layer}.{name}")
         self.spark.catalog.createTable(
             f"{layer}.{name}", path=self.path(layer, name), source="parquet", schema=schema
         )
@@ -56,8 +60,10 @@ class Warehouse:
     def save(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace ``<layer>.<name>`` with ``df`` and return the stored table.
 
-        The schema is known from ``df``, so reading back needs no inference.
+        The registration is checked before anything is written. The schema is
+        known from ``df``, so reading back needs no inference.
         """
+        self._replaceable(layer, name)
         path = self.path(layer, name)
         df.write.mode("overwrite").parquet(path)
         self.register(layer, name, df.schema)

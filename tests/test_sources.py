@@ -92,10 +92,10 @@ def test_ingest_without_load_time_stamps_one_current_time(spark, scratch):
 
 
 def test_managed_table_of_the_same_name_is_not_replaced(spark, scratch):
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.ensure_layer("gold")
     spark.sql("DROP TABLE IF EXISTS gold.kept_managed")
     spark.range(3).write.saveAsTable("gold.kept_managed")
-    wh = Warehouse(spark, os.path.join(scratch, "wh"))
     with pytest.raises(RuntimeError, match="managed"):
         wh.save(spark.range(1), "gold", "kept_managed")
     assert spark.table("gold.kept_managed").count() == 3
