@@ -9,9 +9,10 @@ appointment, exactly as the batch model drops a surviving orphan copy.
 
 Writing only the batch keeps each trigger's cost proportional to the new
 rows, whatever the size of the table; the merge is a distributed
-deduplication when the table is read. Each batch's rows carry their load
-time: the feed's ``_ingested_at`` column when present, else the file's
-modification time.
+deduplication when the table is read, and ``compact_changes`` folds the
+change sets into a snapshot so that reads do not grow with the history.
+Each batch's rows carry their load time: the feed's ``_ingested_at`` column
+when present, else the file's modification time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from clinicflow.operators.dedup import dedup_latest
 from clinicflow.operators.joins import drop_orphans
 from clinicflow.plans.silver import STG_APPOINTMENTS_COLUMNS, clean_appointments
+from clinicflow.sources.files import list_entries
 from clinicflow.streaming.common import read_batches, read_feed, write_batch
 
 
@@ -51,10 +53,61 @@ def start_appointments_merge_stream(
     return writer.start()
 
 
-def current_appointments(spark: SparkSession, changes_dir: str, patients: DataFrame) -> DataFrame:
-    """Silver appointments as of the last merged batch: latest load per ID, known patients only."""
-    changes = read_batches(spark, changes_dir)
-    latest = dedup_latest(
-        changes, ["appointment_id"], [F.col("_ingested_at").desc(), F.col("batch_id").desc()]
+def _latest_copies(rows: DataFrame) -> DataFrame:
+    return dedup_latest(
+        rows, ["appointment_id"], [F.col("_ingested_at").desc(), F.col("batch_id").desc()]
+    )
+
+
+def latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot under ``snapshot_dir`` and the last batch it covers."""
+    if not snapshot_dir:
+        return None, -1
+    covered = [
+        int(name.split("=", 1)[1])
+        for name, _, is_dir in list_entries(spark, snapshot_dir)
+        if is_dir and name.startswith("upto=")
+    ]
+    if not covered:
+        return None, -1
+    upto = max(covered)
+    return spark.read.parquet(f"{snapshot_dir.rstrip('/')}/upto={upto}"), upto
+
+
+def merged_changes(
+    spark: SparkSession, changes_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
+    """The latest load of every appointment ID: newest snapshot plus later change sets."""
+    snapshot, upto = latest_snapshot(spark, snapshot_dir)
+    changes = read_batches(spark, changes_dir).filter(F.col("batch_id") > upto)
+    rows = changes if snapshot is None else snapshot.unionByName(changes)
+    return _latest_copies(rows)
+
+
+def compact_changes(spark: SparkSession, changes_dir: str, snapshot_dir: str) -> int:
+    """Fold every change set into a new snapshot ``<snapshot_dir>/upto=<last batch>``.
+
+    Reads after compaction merge only the snapshot and newer change sets, so
+    their cost stops growing with the number of batches. Returns the last
+    batch covered. Earlier snapshots and change sets are left in place.
+    """
+    upto = read_batches(spark, changes_dir).agg(F.max("batch_id")).first()[0]
+    _, covered = latest_snapshot(spark, snapshot_dir)
+    if upto <= covered:
+        return covered
+    merged = merged_changes(spark, changes_dir, snapshot_dir)
+    merged.withColumn("batch_id", F.lit(upto).cast("int")).write.mode("overwrite").parquet(
+        f"{snapshot_dir.rstrip('/')}/upto={upto}"
     )
+    return upto
+
+
+def current_appointments(
+    spark: SparkSession,
+    changes_dir: str,
+    patients: DataFrame,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
+    """Silver appointments as of the last merged batch: latest load per ID, known patients only."""
+    latest = merged_changes(spark, changes_dir, snapshot_dir)
     return drop_orphans(latest, patients, "patient_id").select(*STG_APPOINTMENTS_COLUMNS)

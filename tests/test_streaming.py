@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from clinicflow.plans import gold, silver
 from clinicflow.streaming.common import run_until_caught_up
-from clinicflow.streaming.incremental import current_appointments, start_appointments_merge_stream
+from clinicflow.streaming.incremental import (
+    compact_changes,
+    current_appointments,
+    start_appointments_merge_stream,
+)
 from clinicflow.streaming.labs import lab_results_by_test_from_partials, start_lab_results_stream
 from clinicflow.streaming.monthly import (
     monthly_appointments_from_partials,
@@ -91,3 +95,15 @@ def test_incremental_merge_latest_load_wins(spark, scratch):
     assert out == {"A2": "cancelled"}
     run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema))
     assert current_appointments(spark, changes, known).count() == 1
+    snapshots = os.path.join(scratch, "snapshots")
+    assert compact_changes(spark, changes, snapshots) == 1
+    assert compact_changes(spark, changes, snapshots) == 1
+    third = [("A3", "P1", "2024-01-03 10:00:00", "no_show", "10"), ("A2", "P2", "2024-01-02 10:00:00", "completed", "12")]
+    stamp = F.lit(dt.datetime(2025, 1, 3)).cast("timestamp")
+    appointments(spark, third).withColumn("_ingested_at", stamp).coalesce(1).write.parquet(
+        os.path.join(feed, "load-2")
+    )
+    run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema))
+    after = {r.appointment_id: r.status for r in current_appointments(spark, changes, known, snapshots).collect()}
+    assert after == {"A2": "completed", "A3": "no_show"}
+    assert after == {r.appointment_id: r.status for r in current_appointments(spark, changes, known).collect()}
