@@ -120,31 +120,46 @@ def _store(
 # Silver and gold models, stored in the warehouse.
 
 
-def stg_patients(spark, source_dir, warehouse=None, load_time=DEFAULT_LOAD_TIME):
+def stg_patients(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse=None,
+    load_time=DEFAULT_LOAD_TIME,
+) -> DataFrame:
     """Silver patients: trimmed, standardised, typed, one row per patient ID; stored."""
     ex = ClinicExports(spark, source_dir, load_time=load_time)
     return _store(spark, source_dir, warehouse, "silver", "stg_patients", ex.stg_patients)
 
 
-def stg_appointments(spark, source_dir, warehouse=None, load_time=DEFAULT_LOAD_TIME):
+def stg_appointments(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse=None,
+    load_time=DEFAULT_LOAD_TIME,
+) -> DataFrame:
     """Silver appointments: cleaned, one row per appointment ID, known patients only; stored."""
     ex = ClinicExports(spark, source_dir, load_time=load_time)
     return _store(spark, source_dir, warehouse, "silver", "stg_appointments", ex.stg_appointments)
 
 
-def stg_lab_results(spark, source_dir, warehouse=None):
+def stg_lab_results(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Silver lab results: numeric values with normal range and flag; stored."""
     ex = ClinicExports(spark, source_dir)
     return _store(spark, source_dir, warehouse, "silver", "stg_lab_results", ex.stg_lab_results)
 
 
-def dim_patients(spark, source_dir, warehouse=None, as_of=gold.DEFAULT_AS_OF):
+def dim_patients(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse=None,
+    as_of=gold.DEFAULT_AS_OF,
+) -> DataFrame:
     """Gold patient dimension with age band and appointment activity; stored."""
     ex = ClinicExports(spark, source_dir, as_of=as_of)
     return _store(spark, source_dir, warehouse, "gold", "dim_patients", ex.dim_patients)
 
 
-def agg_monthly_appointments(spark, source_dir, warehouse=None):
+def agg_monthly_appointments(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Gold monthly appointment figures; stored, returned in month order."""
     ex = ClinicExports(spark, source_dir)
     stored = _store(
@@ -153,7 +168,7 @@ def agg_monthly_appointments(spark, source_dir, warehouse=None):
     return stored.orderBy(reports.month_order())
 
 
-def agg_lab_results_by_test(spark, source_dir, warehouse=None):
+def agg_lab_results_by_test(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
     """Gold monthly lab figures per test and unit; stored, returned by test and month."""
     ex = ClinicExports(spark, source_dir)
     stored = _store(
@@ -165,33 +180,41 @@ def agg_lab_results_by_test(spark, source_dir, warehouse=None):
 # Reports.
 
 
-def provider_no_show_rate(spark, source_dir):
+def provider_no_show_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """No-show rate per provider, highest first."""
     return reports.provider_no_show_rate(ClinicExports(spark, source_dir).stg_appointments)
 
 
-def revenue_growth(spark, source_dir):
+def revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-over-month revenue change against the previous monthly row."""
     return reports.revenue_growth(ClinicExports(spark, source_dir).agg_monthly_appointments)
 
 
-def top_patients_by_state(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
+def top_patients_by_state(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=gold.DEFAULT_AS_OF,
+) -> DataFrame:
     """Three highest-revenue patients per state, ties kept."""
     return reports.top_patients_by_state(ClinicExports(spark, source_dir, as_of=as_of).dim_patients)
 
 
-def abnormal_by_test_and_age(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
+def abnormal_by_test_and_age(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=gold.DEFAULT_AS_OF,
+) -> DataFrame:
     """Abnormal lab share per test and age band, known patients only."""
     ex = ClinicExports(spark, source_dir, as_of=as_of)
     return reports.abnormal_by_test_and_age(ex.stg_lab_results, ex.dim_patients)
 
 
-def abnormal_by_test(spark, source_dir):
+def abnormal_by_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Abnormal lab share per test over all time, highest first."""
     return reports.abnormal_by_test(ClinicExports(spark, source_dir).stg_lab_results)
 
 
-def cleaning_audit(spark, source_dir):
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows removed by cleaning for patients, appointments and lab results.
 
     Silver patients hold one row per distinct trimmed ID, so their count is
@@ -207,42 +230,42 @@ def cleaning_audit(spark, source_dir):
     )
 
 
-def monthly_head(spark, source_dir):
+def monthly_head(spark: SparkSession, source_dir: str) -> DataFrame:
     """First five months of the monthly appointment table."""
     return reports.monthly_head(ClinicExports(spark, source_dir).agg_monthly_appointments)
 
 
-def monthly_trend(spark, source_dir):
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appointments and revenue per month."""
     return reports.monthly_trend(ClinicExports(spark, source_dir).agg_monthly_appointments)
 
 
-def total_revenue(spark, source_dir):
+def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total completed revenue in whole dollars."""
     return reports.total_revenue(ClinicExports(spark, source_dir).agg_monthly_appointments)
 
 
-def best_month(spark, source_dir):
+def best_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month with the highest completed revenue, as 'Month YYYY'."""
     return reports.best_month(ClinicExports(spark, source_dir).agg_monthly_appointments)
 
 
-def overall_no_show_rate(spark, source_dir):
+def overall_no_show_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """No-show share over all appointments, from the monthly totals."""
     return reports.overall_no_show_rate(ClinicExports(spark, source_dir).agg_monthly_appointments)
 
 
-def age_group_profile(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
+def age_group_profile(spark: SparkSession, source_dir: str, as_of=gold.DEFAULT_AS_OF) -> DataFrame:
     """Patients, mean appointments and mean revenue per age band."""
     return reports.age_group_profile(ClinicExports(spark, source_dir, as_of=as_of).dim_patients)
 
 
-def patient_age_bands(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
+def patient_age_bands(spark: SparkSession, source_dir: str, as_of=gold.DEFAULT_AS_OF) -> DataFrame:
     """Silver patients per age and age band."""
     return reports.patient_age_bands(ClinicExports(spark, source_dir, as_of=as_of).dim_patients)
 
 
-def appointment_removals(spark, source_dir):
+def appointment_removals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw appointment rows removed as repeats and as orphans."""
     ex = ClinicExports(spark, source_dir)
     raw = ex.raw("appointments")
@@ -250,13 +273,13 @@ def appointment_removals(spark, source_dir):
     return reports.appointment_removals(raw, ids, ex.stg_appointments)
 
 
-def lab_results_unknown_patient(spark, source_dir):
+def lab_results_unknown_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver lab results whose patient is not a silver patient."""
     ex = ClinicExports(spark, source_dir)
     return reports.lab_results_unknown_patient(ex.stg_lab_results, ex.patient_keys)
 
 
-def approx_active_patients(spark, source_dir):
+def approx_active_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct patients per month."""
     return reports.approx_active_patients(ClinicExports(spark, source_dir).stg_appointments)
 
@@ -264,57 +287,57 @@ def approx_active_patients(spark, source_dir):
 # Value profiles of the cleaning rules.
 
 
-def capitalize_name(spark, source_dir):
+def capitalize_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned spelling of every raw first and last name."""
     return profiles.capitalize_name_profile(ClinicExports(spark, source_dir).raw("patients"))
 
 
-def standardize_gender(spark, source_dir):
+def standardize_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw gender spelling mapped to male, female or unknown."""
     return profiles.standardize_gender_profile(ClinicExports(spark, source_dir).raw("patients"))
 
 
-def parse_mixed_dates(spark, source_dir):
+def parse_mixed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw birth-date text read as a date."""
     return profiles.parse_mixed_dates_profile(ClinicExports(spark, source_dir).raw("patients"))
 
 
-def normalize_state(spark, source_dir):
+def normalize_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw state code trimmed and upper-cased."""
     return profiles.normalize_state_profile(ClinicExports(spark, source_dir).raw("patients"))
 
 
-def normalize_email(spark, source_dir):
+def normalize_email(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw email trimmed and lower-cased, blanks to NULL."""
     return profiles.normalize_email_profile(ClinicExports(spark, source_dir).raw("patients"))
 
 
-def standardize_status(spark, source_dir):
+def standardize_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw status spelling mapped to completed, cancelled or no_show."""
     return profiles.standardize_status_profile(ClinicExports(spark, source_dir).raw("appointments"))
 
 
-def positive_or_null(spark, source_dir):
+def positive_or_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw visit duration as a positive whole number, else NULL."""
     return profiles.positive_or_null_profile(ClinicExports(spark, source_dir).raw("appointments"))
 
 
-def parse_price(spark, source_dir):
+def parse_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw price text as decimal(10,2), NULL when not a plain number."""
     return profiles.parse_price_profile(ClinicExports(spark, source_dir).raw("appointments"))
 
 
-def parse_schedule_time(spark, source_dir):
+def parse_schedule_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw appointment row with its parsed time."""
     return profiles.parse_schedule_time_rows(ClinicExports(spark, source_dir).raw("appointments"))
 
 
-def parse_lab_value(spark, source_dir):
+def parse_lab_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw lab value text read as a number."""
     return profiles.parse_lab_value_profile(ClinicExports(spark, source_dir).raw("lab_results"))
 
 
-def lab_range_lookup(spark, source_dir):
+def lab_range_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normal range picked up by each trimmed lab test name."""
     ex = ClinicExports(spark, source_dir)
     return profiles.lab_range_lookup(ex.raw("lab_results"), ex.raw("lab_reference_ranges"))
@@ -323,37 +346,37 @@ def lab_range_lookup(spark, source_dir):
 # Data-quality checks.
 
 
-def check_unique(spark, source_dir):
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicated values in the five columns declared unique."""
     return checks.unique_violations(ClinicExports(spark, source_dir).stored_tables())
 
 
-def check_not_null(spark, source_dir):
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows with NULL in the nine columns declared not null."""
     return checks.not_null_violations(ClinicExports(spark, source_dir).stored_tables())
 
 
-def check_accepted_values(spark, source_dir):
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside the declared lists."""
     return checks.accepted_values_violations(ClinicExports(spark, source_dir).stored_tables())
 
 
-def check_relationships(spark, source_dir):
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver appointments whose patient is not a silver patient."""
     return checks.relationship_violations(ClinicExports(spark, source_dir).tables())
 
 
-def check_non_negative_revenue(spark, source_dir):
+def check_non_negative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months with negative completed revenue."""
     return checks.negative_revenue_months(ClinicExports(spark, source_dir).tables())
 
 
-def check_rate_bounds(spark, source_dir):
+def check_rate_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly rates outside 0 to 100."""
     return checks.rate_violations(ClinicExports(spark, source_dir).tables())
 
 
-def quality_report(spark, source_dir, fail_on_error=True):
+def quality_report(spark: SparkSession, source_dir: str, fail_on_error=True) -> DataFrame:
     """The 21 declared checks with their failure counts.
 
     With ``fail_on_error`` (the default) a failed check raises
@@ -373,7 +396,7 @@ def quality_report(spark, source_dir, fail_on_error=True):
 # Export.
 
 
-def csv_export(spark, source_dir, out_dir=None, table="patients"):
+def csv_export(spark: SparkSession, source_dir: str, out_dir=None, table="patients") -> DataFrame:
     """Write a raw export as headed CSV part files and return the rows read back as text.
 
     Padding, case, Unicode, quotes and commas survive the round trip; NULL
@@ -387,28 +410,32 @@ def csv_export(spark, source_dir, out_dir=None, table="patients"):
 # Further reports.
 
 
-def appointment_type_mix(spark, source_dir):
+def appointment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings, no-show rate and revenue per appointment type and month."""
     return reports.appointment_type_mix(ClinicExports(spark, source_dir).stg_appointments)
 
 
-def provider_monthly_minutes(spark, source_dir):
+def provider_monthly_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed visits and their minutes per provider and month."""
     return reports.provider_monthly_minutes(ClinicExports(spark, source_dir).stg_appointments)
 
 
-def patient_lab_summary(spark, source_dir, as_of=gold.DEFAULT_AS_OF):
+def patient_lab_summary(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=gold.DEFAULT_AS_OF,
+) -> DataFrame:
     """Lab results and abnormal share per known patient, with age band."""
     ex = ClinicExports(spark, source_dir, as_of=as_of)
     return reports.patient_lab_summary(ex.stg_lab_results, ex.dim_patients)
 
 
-def no_show_by_weekday_hour(spark, source_dir):
+def no_show_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """No-show rate per weekday and hour of the visit."""
     return reports.no_show_by_weekday_hour(ClinicExports(spark, source_dir).stg_appointments)
 
 
-def patient_retention_cohorts(spark, source_dir):
+def patient_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signup-month cohorts and the months in which their patients booked."""
     ex = ClinicExports(spark, source_dir)
     return reports.patient_retention_cohorts(ex.stg_patients, ex.stg_appointments)
