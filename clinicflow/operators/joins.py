@@ -8,7 +8,7 @@ it has measured the real sizes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +81,3 @@ def missing_parent(
         orphans = orphans.filter(F.col(child_key).isNotNull())
     return orphans
 
-
-def select_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project ``columns`` in the given order (a ``USING`` join moves the key first)."""
-    return df.select(*columns)
