@@ -107,3 +107,24 @@ def test_incremental_merge_latest_load_wins(spark, scratch):
     after = {r.appointment_id: r.status for r in current_appointments(spark, changes, known, snapshots).collect()}
     assert after == {"A2": "completed", "A3": "no_show"}
     assert after == {r.appointment_id: r.status for r in current_appointments(spark, changes, known).collect()}
+
+
+def test_lab_stream_resumes_after_a_stop(spark, scratch):
+    feed, ckpt, out = (os.path.join(scratch, p) for p in ("feed", "ckpt", "out"))
+    ranges = raw_table(spark, "lab_reference_ranges", [{"test_name": "TSH", "normal_low": "0.4", "normal_high": "4.5"}])
+    first = raw_table(
+        spark, "lab_results",
+        [{"result_id": "L1", "test_name": "TSH", "result_value": "5.0", "collected_at": "2024-03-01 00:00:00"}],
+    )
+    late = raw_table(
+        spark, "lab_results",
+        [{"result_id": "L2", "test_name": "TSH", "result_value": "0.1", "collected_at": "2024-01-01 00:00:00"},
+         {"result_id": "L3", "test_name": "TSH", "result_value": "2.0", "collected_at": "2024-03-09 00:00:00"}],
+    )
+    first.coalesce(1).write.parquet(os.path.join(feed, "batch-0"))
+    run_until_caught_up(start_lab_results_stream(spark, feed, ranges, ckpt, out, schema=first.schema))
+    late.coalesce(1).write.parquet(os.path.join(feed, "batch-1"))
+    run_until_caught_up(start_lab_results_stream(spark, feed, ranges, ckpt, out, schema=first.schema))
+    run_until_caught_up(start_lab_results_stream(spark, feed, ranges, ckpt, out, schema=first.schema))
+    expected = gold.agg_lab_results_by_test(silver.stg_lab_results(first.unionByName(late), ranges))
+    assert nan_safe(lab_results_by_test_from_partials(spark, out)) == nan_safe(expected)
