@@ -19,6 +19,7 @@ Parameters shared by the jobs:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,12 +91,15 @@ class ClinicExports:
         return gold.agg_lab_results_by_test(self.stg_lab_results)
 
     def stored_tables(self, warehouse: str | None = None) -> dict[str, DataFrame]:
-        """The six models built once each into the warehouse and read back.
+        """The six models built once each into a folder of their own and read back.
 
         Jobs that read several models (the quality checks) use the stored
-        tables, so no model is computed more than once per job.
+        tables, so no model is computed more than once per job. Each call
+        writes to a new folder and registers nothing, so concurrent runs
+        neither collide nor replace the tables the model jobs store.
         """
-        wh = Warehouse(self.spark, warehouse or default_warehouse(self.spark, self.source_dir))
+        root = warehouse or default_warehouse(self.spark, self.source_dir)
+        wh = Warehouse(self.spark, f"{root}/check-runs/{uuid.uuid4().hex}", catalog=False)
         built, _ = refresh.build_models(wh, self.as_of, bronze=self.raw, run_checks=False)
         return built
 

@@ -23,9 +23,11 @@ LAYERS = ("bronze", "silver", "gold")
 class Warehouse:
     """Tables of the three layers under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, catalog: bool = True) -> None:
+        """``catalog`` registers saved tables as ``<layer>.<name>`` in the session catalog."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = catalog
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -63,10 +65,12 @@ class Warehouse:
         The registration is checked before anything is written. The schema is
         known from ``df``, so reading back needs no inference.
         """
-        self._replaceable(layer, name)
+        if self.catalog:
+            self._replaceable(layer, name)
         path = self.path(layer, name)
         df.write.mode("overwrite").parquet(path)
-        self.register(layer, name, df.schema)
+        if self.catalog:
+            self.register(layer, name, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def table(self, layer: str, name: str) -> DataFrame:
