@@ -45,3 +45,8 @@ def test_scan_prunes_columns(spark, small_dir):
 def test_reference_ranges_are_broadcast(spark, small_dir):
     text = jobs.ClinicExports(spark, small_dir).stg_lab_results._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in text
+
+
+def test_orphan_filter_reads_only_patient_ids(spark, small_dir):
+    text = jobs.ClinicExports(spark, small_dir).stg_appointments._jdf.queryExecution().executedPlan().toString()
+    assert "struct<patient_id:string>" in text
