@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -51,16 +53,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables: ``spark.checkpoint.dir``.
 
     Written tables, exports and streaming checkpoints live below it so that
-    every executor sees them and they survive the loss of any one machine.
-    When no checkpoint folder is configured the session's warehouse folder
-    (``spark.sql.warehouse.dir``) is used instead.
+    every executor sees them and they survive the loss of any one machine. A
+    session on one machine that names no folder gets a temporary one, once;
+    on a cluster a missing setting is an error, because a local folder there
+    is visible to one machine only.
     """
-    path = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return path.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clinicflow-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
