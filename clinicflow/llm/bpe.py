@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.text_blocks import TextBlock, text_blocks
+from clinicflow.llm.text_blocks import TextBlock, spans, text_blocks
 
 #: Different words whose ids a worker keeps; it starts afresh beyond that.
 CACHED_WORDS = 1_000_000
@@ -94,12 +94,6 @@ class BpeTables:
         return np.frombuffer(b"".join(self.token_bytes), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions ``start`` to ``start + length`` of each span, end to end."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 def merge_words(words: list[bytes], tables: BpeTables) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of many words, end to end, and each word's number of ids.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.llm.bpe import tokenized_documents
 from clinicflow.llm.exact_dedup import exact_duplicates
+from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.ngram_join import ngram_jaccard_join
 from clinicflow.llm.packaging import ship_package
@@ -52,3 +53,8 @@ def tokenized_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page as its record in freshly written web archives says."""
     return archived_pages(_table(spark, source_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its lines that stand, equal or similar, elsewhere in the corpus."""
+    return repeated_fuzzy_lines(_table(spark, source_dir, "documents"))

@@ -47,14 +47,15 @@ def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int,
 
 def band_hashes(elements: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """Band hashes of non-empty sets, one row of ``bands`` values each."""
-    factors = np.random.default_rng(7).integers(1, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(7).integers(0, 2**31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    elements = (elements >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(bounds) - 1, bands), np.uint64)
     if not len(out):
         return out.view(np.int64)
     for band in range(bands):
         key = np.full(len(out), band + 1, np.uint64)
         for factor in factors[band * rows : (band + 1) * rows]:
-            key = mix(key ^ np.minimum.reduceat(elements * factor, bounds[:-1]))
+            key = mix(key ^ np.minimum.reduceat(elements * factor, bounds[:-1]).astype(np.uint64))
         out[:, band] = key
     return out.view(np.int64)
 
@@ -100,17 +101,16 @@ def signatures(texts: DataFrame, elements: Elements, bands: int, rows: int) -> D
 
 
 def distinct_sets(signed: DataFrame) -> DataFrame:
-    """Merge equal sets: their number, smallest doc_id, bands, and one place where the set stands."""
+    """Merge equal sets: their number, their bands, and the place with the smallest doc_id where one stands."""
     return (
         signed.filter("set_id is not null")
         .groupBy("set_id")
         .agg(
             F.count("*").alias("copies"),
-            F.min("doc_id").alias("first_doc"),
-            F.min(F.struct("row_key", "item")).alias("place"),
+            F.min(F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("first_doc"), "row_key", "item")).alias("place"),
             F.first("bands").alias("bands"),
         )
-        .select("set_id", "copies", "first_doc", "place.*", "bands")
+        .select("set_id", F.xxhash64("set_id").alias("short_id"), "copies", "place", "place.first_doc", "place.row_key", "place.item", "bands")
     )
 
 
@@ -127,15 +127,15 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
     task compares ``BLOCK_SETS`` sets with as many others and returns one row per set.
     Sets without a link are absent.
     """
-    buckets = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
-    shared = buckets.groupBy("band", "key").agg(F.min("set_id").alias("lead"), F.count("*").alias("n")).filter("n > 1")
-    near = buckets.join(shared, ["band", "key"]).filter("set_id <> lead").select(F.col("set_id").alias("a"), F.col("lead").alias("b"))
-    groups = connected_components(near).withColumnRenamed("id", "set_id")
+    buckets = sets.select("short_id", F.explode("bands").alias("key"))
+    shared = buckets.groupBy("key").agg(F.min("short_id").alias("lead"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    near = buckets.join(shared, "key").filter("short_id <> lead").select(F.col("short_id").alias("a"), F.col("lead").alias("b"))
+    groups = connected_components(near).withColumnRenamed("id", "short_id")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n_blocks"))
     members = stored(
         groups.join(blocks, "component")
-        .withColumn("own", F.pmod(F.xxhash64("set_id"), "n_blocks").cast("int"))
-        .join(sets.drop("bands"), "set_id"),
+        .withColumn("own", F.pmod(F.xxhash64("short_id"), "n_blocks").cast("int"))
+        .join(sets.select("short_id", "set_id", "copies", "row_key", "item"), "short_id"),
         "members",
     )
     pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.session import shared_dir
 
+#: Deletes a query's shuffle files as soon as it ends, not when the driver collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder."""
@@ -21,6 +24,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     and a lost executor costs only its running tasks. The files stay until the
     folder's own retention removes them, since returned tables read them lazily.
     """
-    path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
