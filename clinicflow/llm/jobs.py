@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.llm.bpe import tokenized_documents
+from clinicflow.llm.disclosure import find_disclosures
 from clinicflow.llm.exact_dedup import exact_duplicates
 from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines
 from clinicflow.llm.mixing import mix_sources
@@ -58,3 +59,8 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its lines that stand, equal or similar, elsewhere in the corpus."""
     return repeated_fuzzy_lines(_table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its personal data and the terms that give it away."""
+    return find_disclosures(_table(spark, source_dir, "documents"))
