@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.text_blocks import TextBlock, spans, text_blocks
 
 #: Different words whose ids a worker keeps; it starts afresh beyond that.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 #: Larger blocks repeat more of their words.
 BLOCK_BYTES = 1 << 20
@@ -243,7 +244,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
                     [batch.column("doc_id").slice(block.first, block.size), _binaries(ids.astype("<u4"), 4 * lengths)], names=["doc_id", "ids"]
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, ids binary")
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -262,7 +263,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 texts.append(data[spans(starts[tokens], lengths[tokens])].tobytes().decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
+    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, text string")
 
 
 def tokenized_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

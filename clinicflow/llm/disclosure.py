@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
 
@@ -134,7 +135,7 @@ def _mentions(docs: DataFrame, window: int) -> DataFrame:
         "doc_id long, row_key long, spans array<struct<kind string, start int, end int>>,"
         " near array<struct<entity long, context long, term long, start int, end int>>"
     )
-    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")), run, schema)
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -154,7 +155,7 @@ def _term_documents(docs: DataFrame) -> DataFrame:
             terms, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
             yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts)], names=["term", "n"])
 
-    return docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents"))
+    return map_batches(docs.select("text"), run, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents"))
 
 
 def find_disclosures(docs: DataFrame, window: int = 8, min_contexts: int = 3, general_bits: float = 1.0, removed_bits: float = 0.5) -> DataFrame:
@@ -226,4 +227,4 @@ def sanitised_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     spans = found.select("row_key", "spans").distinct()
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    return keyed.join(spans, "row_key").select("doc_id", "text", "spans").mapInArrow(run, "doc_id long, text string")
+    return map_batches(keyed.join(spans, "row_key").select("doc_id", "text", "spans"), run, "doc_id long, text string")

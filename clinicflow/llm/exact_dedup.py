@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import mix
 
@@ -143,7 +144,7 @@ def update_index(added: DataFrame, live: DataFrame | None = None, removed: DataF
     follows the number of rows.
     """
     change = added.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
-    events = change.mapInArrow(_combined, INDEX_SCHEMA).withColumn("step", F.lit(2))
+    events = map_batches(change, _combined, INDEX_SCHEMA).withColumn("step", F.lit(2))
     total = added.count()
     if live is not None:
         total += live.count()

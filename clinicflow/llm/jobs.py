@@ -10,14 +10,12 @@ from clinicflow.llm.exact_dedup import exact_duplicates
 from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.ngram_join import ngram_jaccard_join
-from clinicflow.llm.packaging import ship_package
 from clinicflow.llm.quality import quality_verdicts
 from clinicflow.llm.sharding import shard_documents
 from clinicflow.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

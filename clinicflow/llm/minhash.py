@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.components import connected_components
+from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
 
@@ -97,7 +98,7 @@ def signatures(texts: DataFrame, elements: Elements, bands: int, rows: int) -> D
                 )
 
     schema = "doc_id long, row_key long, item int, set_id binary, bands array<long>"
-    return texts.select("doc_id", "row_key", "text").mapInArrow(sign, schema)
+    return map_batches(texts.select("doc_id", "row_key", "text"), sign, schema)
 
 
 def distinct_sets(signed: DataFrame) -> DataFrame:

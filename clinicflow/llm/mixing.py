@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.llm.python_tasks import ship_modules
 from clinicflow.llm.storage import stored
 
 #: Words of a budget that are left to the knapsack after the proportional part.
@@ -98,6 +99,7 @@ def mix_sources(
     each with a weight, is held by the driver; documents never are. Other
     columns are ignored.
     """
+    ship_modules(docs.sparkSession)
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
     sized = stored(docs.select("doc_id", "source", words.alias("size"), place.alias("place"), F.xxhash64("doc_id", "text").alias("row_key")), "sized")

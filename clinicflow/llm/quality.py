@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import IS_SPACE, TextBlock, mix, text_blocks
 
@@ -79,7 +80,7 @@ def measure(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*given, *map(pa.array, measures), lines], names=["doc_id", "host", "key", *MEASURES, "lines"])
 
     schema = "doc_id long, host string, key long, " + ", ".join(f"{m} long" for m in MEASURES) + ", lines array<struct<line long, words int>>"
-    return docs.select("doc_id", "host", "text", F.xxhash64("host", "text").alias("key")).mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "host", "text", F.xxhash64("host", "text").alias("key")), run, schema)
 
 
 def repeated_lines(measured: DataFrame, share: float, min_documents: int, own_share: float) -> DataFrame:

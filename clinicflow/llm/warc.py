@@ -32,6 +32,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from clinicflow.llm.python_tasks import ship_modules
 from clinicflow.llm.storage import fresh_folder
 
 SCHEMA = "record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -203,6 +204,7 @@ class WarcSource(DataSource):
 
 def register_warc(spark: SparkSession) -> None:
     """Make the format ``warc`` known to the session and let conditions reach its reader."""
+    ship_modules(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.llm import stages
-from clinicflow.llm.packaging import ship_package
 from clinicflow.llm.storage import stored
 
 STAGES = [
@@ -24,7 +23,6 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``source_dir``."""
-    ship_package(spark)
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
