@@ -8,7 +8,7 @@ never multiply the work; what remains are pairs of different sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -147,36 +147,26 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, copies, own, found = [], [], [], []
-        seen = set()
-        across = False
+        group, members = None, {}
         for batch in batches:
-            across = batch.column("low")[0].as_py() != batch.column("high")[0].as_py()
-            new = []
-            for i, set_id in enumerate(batch.column("set_id").to_pylist()):
-                if set_id not in seen:
-                    seen.add(set_id)
-                    ids.append(set_id)
-                    new.append(i)
-            batch = batch.take(pa.array(new, pa.int64()))
-            copies += batch.column("copies").to_pylist()
-            own += batch.column("own").to_pylist()
+            rows: list[tuple] = []
+            sets = []
             for block in text_blocks(batch.column("text")):
                 hashes, bounds, _ = elements(block)
-                found += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        links = similar(found, threshold)
-        if across:
-            side = np.array(own)
-            links &= side[:, None] != side[None, :]
-        linked = links @ np.array(copies, np.int64)
-        lead = _least_linked(links)
-        keep = np.flatnonzero(linked)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([ids[i] for i in keep], pa.binary()), pa.array([ids[lead[i]] for i in keep], pa.binary()), pa.array(linked[keep])],
-            names=["set_id", "lead", "n_linked"],
-        )
-
-    found = stored(placed.groupBy("component", "low", "high").applyInArrow(compare, "set_id binary, lead binary, n_linked long"), "links")
+                sets += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            keys = zip(*(batch.column(c).to_pylist() for c in ("component", "low", "high")), strict=True)
+            values = zip(*(batch.column(c).to_pylist() for c in ("set_id", "copies", "own")), sets, strict=True)
+            for key, value in zip(keys, values, strict=True):
+                if key != group:
+                    rows += _links_within(members, group, threshold)
+                    group, members = key, {}
+                members.setdefault(value[0], value)
+            yield _link_rows(rows)
+        yield _link_rows(_links_within(members, group, threshold))
+
+    unit = ["component", "low", "high"]
+    together = placed.repartition(*unit).sortWithinPartitions(*unit)
+    found = stored(map_batches(together, compare, "set_id binary, lead binary, n_linked long"), "links")
     classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("lead").alias("b")))
     return (
         found.groupBy("set_id")
@@ -185,10 +175,38 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
     )
 
 
-def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+def _links_within(members: dict[bytes, tuple], group: tuple | None, threshold: float) -> list[tuple]:
+    """For each linked set of a group: its id, the least set it is joined with, and its linked copies.
+
+    Of two different blocks, only links from one to the other count here.
+    """
+    if len(members) < 2:
+        return []
+    ids, copies, own, sets = zip(*members.values(), strict=True)
+    links = similar(sets, threshold)
+    if group[1] != group[2]:
+        side = np.array(own)
+        links &= side[:, None] != side[None, :]
+    if not links.any():
+        return []
+    linked = links @ np.array(copies, np.int64)
+    lead = _least_linked(links)
+    return [(ids[i], ids[lead[i]], int(linked[i])) for i in np.flatnonzero(linked)]
+
+
+def _link_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else ((), (), ())
+    kinds = (pa.binary(), pa.binary(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["set_id", "lead", "n_linked"])
+
+
+def similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """Which of the sorted sets have a Jaccard similarity of ``threshold`` or more; no set with itself."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
+    if n == 2:
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[False, True], [True, False]]) & bool(shared >= threshold * (sizes.sum() - shared) - 1e-9)
     owner = np.repeat(np.arange(n), sizes)
     elements = np.concatenate(sets) if n else np.empty(0, np.uint64)
     order = np.argsort(elements, kind="stable")
