@@ -50,6 +50,12 @@ def sum_where(value: Column | str, pred: Column) -> Column:
     return F.sum(F.when(pred, _col(value)))
 
 
+def exact_decimal(value: Column, scale: int) -> Column:
+    """``value`` as a decimal if that is the same number and leaves room for sums, else NULL."""
+    dec = value.try_cast(f"decimal(38,{scale})")
+    return F.when((F.abs(value) < 1e12) & (dec.cast("double") == value), dec)
+
+
 def exact_mean_parts(value: Column | str, scale: int = 6) -> dict[str, Column]:
     """Aggregates for ``exact_mean_rounded``: an exact decimal sum and counts.
 
@@ -57,7 +63,7 @@ def exact_mean_parts(value: Column | str, scale: int = 6) -> dict[str, Column]:
     the mean does not depend on the order in which partitions are added up.
     """
     v = _col(value)
-    dec = v.try_cast(f"decimal(38,{scale})")
+    dec = exact_decimal(v, scale)
     return {
         "_exact_sum": F.sum(dec),
         "_exact_n": F.count(dec),
@@ -70,8 +76,8 @@ def exact_mean_rounded(digits: int, scale: int = 6) -> Column:
     """Mean from ``exact_mean_parts`` rounded to ``digits``, ties away from zero, as a double.
 
     The rounding is integer division on the exact sum, so ties are decided
-    exactly. Groups holding values a decimal cannot carry (NaN, infinities)
-    fall back to the double mean, so NaN still propagates.
+    exactly. Groups holding values that ``exact_decimal`` can't carry (NaN,
+    infinities, very large or very fine numbers) fall back to the double mean, so NaN still propagates.
     """
     units = (F.col("_exact_sum") * F.lit(10**scale)).cast("decimal(38,0)")
     n = F.col("_exact_n").cast("decimal(38,0)")

@@ -46,8 +46,9 @@ def pick(options: Sequence[Column], index: Column | str) -> Column:
 
 
 def padded_id(prefix: str, key: Column | str, width: int = 9) -> Column:
-    """``prefix`` followed by the key zero-padded to ``width`` digits."""
-    return F.concat(F.lit(prefix), F.lpad(_col(key).cast("string"), width, "0"))
+    """``prefix`` followed by the key zero-padded to ``width`` digits; longer keys stay whole."""
+    digits = _col(key).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0")))
 
 
 def inject_text_variants(

@@ -1,9 +1,7 @@
 """Single-key equi-joins used by the models.
 
-All joins match on equal non-NULL keys. Broadcasting is only used behind an
-explicit row-count check of the small side; above the bound the join stays a
-shuffle join, which adaptive execution may still turn into a broadcast once
-it has measured the real sizes.
+All joins match on equal non-NULL keys. Spark chooses between broadcast and
+shuffle joins by the measured size in bytes.
 """
 
 from __future__ import annotations
@@ -13,9 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose ``key`` exists in ``parent``; only child columns are kept.
@@ -26,24 +21,11 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent.select(key), on=key, how="left_semi")
 
 
-def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows, reading no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def lookup_join(
-    fact: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``fact`` to a small ``lookup`` on ``key``, broadcasting it when it is proven small.
+def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``fact`` to a ``lookup`` on ``key``; Spark broadcasts a lookup below its byte threshold.
 
     Duplicate lookup keys repeat the fact row, as a plain join does.
     """
-    if rows_at_most(lookup, max_broadcast_rows):
-        lookup = F.broadcast(lookup)
     return fact.join(lookup, on=key, how=how)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow.functions import dates, numeric, parse, text
+from clinicflow.operators.defects import padded_id
 from tests.helpers import single_column
 
 
@@ -132,6 +133,18 @@ def test_exact_mean_rounding_decides_ties_exactly(spark):
     assert math.isnan(out["n"])
 
 
+def test_mean_of_very_large_and_very_fine_values(spark):
+    df = spark.createDataFrame([("a", 1e17), ("b", 1e30), ("c", 1.0049999999), ("d", 1.005)], "g string, v double")
+    agg = df.groupBy("g").agg(*[c.alias(k) for k, c in numeric.exact_mean_parts("v").items()])
+    out = dict(agg.select("g", numeric.exact_mean_rounded(2).alias("m")).collect())
+    assert out == {"a": 1e17, "b": 1e30, "c": 1.0, "d": 1.01}
+
+
+def test_padded_id_keeps_keys_of_ten_digits_apart(spark):
+    df = spark.createDataFrame([(7,), (1234567890,), (1234567891,)], "k long")
+    assert [r[0] for r in df.select(padded_id("A", "k")).collect()] == ["A000000007", "A1234567890", "A1234567891"]
+
+
 def test_age_defaults_to_today(spark):
     df = spark.createDataFrame([(dt.date(1990, 6, 15),), (dt.date(2001, 1, 1),)], "dob date")
     ages = [r[0] for r in df.select(dates.age_years("dob")).collect()]
