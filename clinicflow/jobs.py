@@ -20,21 +20,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import checks, gold, profiles, refresh, reports, silver
-from clinicflow.session import default_warehouse
+from clinicflow.plans import checks, gold, profiles, refresh, reports, reviews, silver
+from clinicflow.session import default_warehouse, ensure_checkpoint_dir
 from clinicflow.sources.csv import read_csv_text, write_csv
+from clinicflow.sources.files import delete_folder
 from clinicflow.sources.layers import Warehouse
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME, read_export
 
 
-# Exports that are small, fixed lookups rather than growing tables.
-FIXED_LOOKUPS = frozenset({"lab_reference_ranges"})
-
-
 class ClinicExports:
     """Raw exports of one folder and the silver and gold tables derived from them (lazy)."""
 
@@ -52,15 +50,8 @@ class ClinicExports:
         self.as_of = as_of
         self.load_time = load_time
 
-    def raw(self, name: str, spread: bool | None = None) -> DataFrame:
-        """One raw export; narrow scans are spread over the cores unless ``spread`` is False.
-
-        The reference-range export is a fixed lookup of a dozen rows and is
-        never spread.
-        """
-        if spread is None:
-            spread = name not in FIXED_LOOKUPS
-        return read_export(self.spark, self.source_dir, name, self.fmt, spread=spread)
+    def raw(self, name: str) -> DataFrame:
+        return read_export(self.spark, self.source_dir, name, self.fmt)
 
     @cached_property
     def stg_patients(self) -> DataFrame:
@@ -80,7 +71,8 @@ class ClinicExports:
 
     @cached_property
     def dim_patients(self) -> DataFrame:
-        return gold.dim_patients(self.stg_patients, self.stg_appointments, self.as_of)
+        appointments = silver.unique_appointments(self.raw("appointments"), self.load_time)
+        return gold.dim_patients(self.stg_patients, appointments, self.as_of)
 
     @cached_property
     def agg_monthly_appointments(self) -> DataFrame:
@@ -90,18 +82,21 @@ class ClinicExports:
     def agg_lab_results_by_test(self) -> DataFrame:
         return gold.agg_lab_results_by_test(self.stg_lab_results)
 
-    def stored_tables(self, warehouse: str | None = None) -> dict[str, DataFrame]:
-        """The six models built once each into a folder of their own and read back.
+    def checked(self, check: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+        """The checkpointed result of ``check`` over the six models, each built and stored once.
 
-        Jobs that read several models (the quality checks) use the stored
-        tables, so no model is computed more than once per job. Each call
-        writes to a new folder and registers nothing, so concurrent runs
-        neither collide nor replace the tables the model jobs store.
+        Each call writes the models to a new folder, registers nothing and
+        deletes the folder in the end, so concurrent runs neither collide nor
+        replace the tables the model jobs store.
         """
-        root = warehouse or default_warehouse(self.spark, self.source_dir)
-        wh = Warehouse(self.spark, f"{root}/check-runs/{uuid.uuid4().hex}", catalog=False)
-        built, _ = refresh.build_models(wh, self.as_of, bronze=self.raw, run_checks=False)
-        return built
+        ensure_checkpoint_dir(self.spark)
+        folder = f"{default_warehouse(self.spark, self.source_dir)}/check-runs/{uuid.uuid4().hex}"
+        try:
+            wh = Warehouse(self.spark, folder, catalog=False)
+            built, _ = refresh.build_models(wh, self.as_of, bronze=self.raw, run_checks=False)
+            return check(built).checkpoint()
+        finally:
+            delete_folder(self.spark, folder)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -352,17 +347,17 @@ def lab_range_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicated values in the five columns declared unique."""
-    return checks.unique_violations(ClinicExports(spark, source_dir).stored_tables())
+    return ClinicExports(spark, source_dir).checked(checks.unique_violations)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows with NULL in the nine columns declared not null."""
-    return checks.not_null_violations(ClinicExports(spark, source_dir).stored_tables())
+    return ClinicExports(spark, source_dir).checked(checks.not_null_violations)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside the declared lists."""
-    return checks.accepted_values_violations(ClinicExports(spark, source_dir).stored_tables())
+    return ClinicExports(spark, source_dir).checked(checks.accepted_values_violations)
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,17 +379,14 @@ def quality_report(spark: SparkSession, source_dir: str, fail_on_error=True) ->
     """The 21 declared checks with their failure counts.
 
     With ``fail_on_error`` (the default) a failed check raises
-    ``QualityGateError``, failing the build; the report has one row per check,
-    so it is collected once and returned as a small DataFrame.
+    ``QualityGateError``, failing the build.
     """
-    report = checks.quality_report(ClinicExports(spark, source_dir).stored_tables())
-    if not fail_on_error:
-        return report
-    rows = report.collect()
-    failed = [(c, r.failures) for c, r in zip(checks.DECLARED_CHECKS, rows) if r.failures]
-    if failed:
-        raise checks.QualityGateError(failed)
-    return spark.createDataFrame(rows, report.schema)
+    report = ClinicExports(spark, source_dir).checked(checks.quality_report)
+    if fail_on_error:
+        failed = [(c, r.failures) for c, r in zip(checks.DECLARED_CHECKS, report.collect()) if r.failures]
+        if failed:
+            raise checks.QualityGateError(failed)
+    return report
 
 
 # Export.
@@ -443,3 +435,23 @@ def patient_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame
     """Signup-month cohorts and the months in which their patients booked."""
     ex = ClinicExports(spark, source_dir)
     return reports.patient_retention_cohorts(ex.stg_patients, ex.stg_appointments)
+
+
+# Reviews.
+
+
+def abnormal_result_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every abnormal lab result with the patient's next completed visit, if any."""
+    ex = ClinicExports(spark, source_dir)
+    return reviews.abnormal_result_follow_up(ex.stg_lab_results, ex.stg_appointments)
+
+
+def lab_reference_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usual range of each lab test, estimated from its results, beside the stored range."""
+    return reviews.lab_reference_intervals(ClinicExports(spark, source_dir).stg_lab_results)
+
+
+def provider_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked and completed minutes per provider and week against weekly capacity."""
+    ex = ClinicExports(spark, source_dir)
+    return reviews.provider_utilisation(ex.stg_appointments, ex.raw("providers"))

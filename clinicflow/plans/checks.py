@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import AGE_GROUPS
+from clinicflow.functions.numeric import count_where
 from clinicflow.operators.quality import (
     check_accepted_values,
     check_between,
@@ -120,28 +121,52 @@ def violations(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind}")
 
 
+def row_wise_failures(check: Check) -> Column | None:
+    """The failures of ``check`` as an aggregate over its table; None for checks that need a join or groups."""
+    if check.kind == "not_null":
+        return count_where(F.col(check.column).isNull())
+    if check.kind == "no_negative_revenue":
+        return count_where(F.col(check.column) < 0)
+    if check.kind == "accepted_values":
+        value = F.col(check.column)
+        return F.count_distinct(F.when(~value.isin(list(check.arg)), value))
+    return None
+
+
 def failure_counts(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, check_name, column_name, failures, passed), one row per check, in order.
 
-    All counts are computed as one union, so a single job evaluates every check.
+    All row-wise checks of a table share one scan. The counts are one union, so
+    a single job evaluates every check.
     """
-    parts = [
-        violations(c, tables).agg(
-            F.lit(c.table).cast("string").alias("table_name"),
-            F.lit(c.kind).alias("check_name"),
-            F.lit(c.column).cast("string").alias("column_name"),
-            F.count(F.lit(1)).alias("failures"),
-            F.lit(i).alias("_order"),
-        )
-        for i, c in enumerate(checks)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    row_wise: dict[str, dict[int, Column]] = {}
+    parts = []
+    for i, check in enumerate(checks):
+        failures = row_wise_failures(check)
+        if failures is None:
+            counted = violations(check, tables).agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(counted.select(F.lit(i).alias("_order"), "failures"))
+        else:
+            row_wise.setdefault(check.table, {})[i] = failures
+    for table, counts in row_wise.items():
+        totals = tables[table].agg(*[failures.alias(f"_{i}") for i, failures in counts.items()])
+        rows = [F.struct(F.lit(i).alias("_order"), F.col(f"_{i}").alias("failures")) for i in counts]
+        parts.append(totals.select(F.inline(F.array(*rows))))
+    named = F.array(
+        *[
+            F.struct(
+                F.lit(c.table).cast("string").alias("table_name"),
+                F.lit(c.kind).alias("check_name"),
+                F.lit(c.column).cast("string").alias("column_name"),
+            )
+            for c in checks
+        ]
+    )
     return (
-        out.withColumn("passed", F.col("failures") == 0)
+        _union(parts)
         .orderBy("_order")
-        .drop("_order")
+        .withColumn("_check", F.get(named, F.col("_order")))
+        .select("_check.*", "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 

@@ -63,7 +63,8 @@ def dim_patients(
     """Every silver patient with age, age band and appointment activity.
 
     ``as_of`` fixes the date ages are counted to (calendar years, birthdays
-    ignored); ``None`` uses the current date.
+    ignored); ``None`` uses the current date. ``appointments`` may still hold
+    unknown patients: they are summed up first and then find no patient.
     """
     people = patients.select(
         "patient_id", "first_name", "last_name", "gender", "state",

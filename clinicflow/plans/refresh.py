@@ -107,13 +107,17 @@ def full_refresh(
     warehouse_root: str,
     as_of: dt.date | str | None = gold.DEFAULT_AS_OF,
     load_time: dt.datetime | str | None = DEFAULT_LOAD_TIME,
+    delimiter: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Rebuild every layer from the CSV exports in ``raw_dir``; row counts per stored table.
 
+    ``delimiter`` separates the exports' fields; ``multi_line`` allows line
+    breaks inside quoted fields, and then each file is read by one task.
     Raises ``QualityGateError`` when a declared check fails.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    ingest_directory(spark, raw_dir, warehouse, load_time)
+    ingest_directory(spark, raw_dir, warehouse, load_time, delimiter, multi_line)
     _, failures = build_models(warehouse, as_of)
     if failures:
         raise QualityGateError(failures)

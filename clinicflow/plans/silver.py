@@ -96,6 +96,12 @@ def clean_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME)
     )
 
 
+def unique_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """One cleaned row per trimmed appointment_id, whoever its patient is."""
+    cleaned = clean_appointments(raw, load_time)
+    return dedup_latest(cleaned, ["appointment_id"], [F.col("_ingested_at").desc()])
+
+
 def stg_appointments(
     raw: DataFrame, patients: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
@@ -105,9 +111,8 @@ def stg_appointments(
     ``patient_keys``). Deduplication comes first and the orphan filter second, so when the
     surviving copy points at an unknown patient the appointment is dropped.
     """
-    cleaned = clean_appointments(raw, load_time)
-    deduped = dedup_latest(cleaned, ["appointment_id"], [F.col("_ingested_at").desc()])
-    return drop_orphans(deduped, patients, "patient_id").select(*STG_APPOINTMENTS_COLUMNS)
+    appointments = unique_appointments(raw, load_time)
+    return drop_orphans(appointments, patients, "patient_id").select(*STG_APPOINTMENTS_COLUMNS)
 
 
 def lab_ranges(raw_ranges: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def stg_lab_results(raw: DataFrame, raw_ranges: DataFrame) -> DataFrame:
     """Numeric lab results with their test's normal range and a low/normal/high flag.
 
     Results are neither deduplicated nor checked for known patients. The range
-    table is tiny and fixed, so it is broadcast after a size check.
+    table is tiny and fixed, so Spark broadcasts it.
     """
     cleaned = clean_lab_results(raw)
     joined = lookup_join(cleaned, lab_ranges(raw_ranges), "test_name", how="left")

@@ -22,3 +22,9 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]
         if not name.startswith(("_", ".")):
             entries.append((name, status.getPath().toString(), status.isDirectory()))
     return sorted(entries)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder`` with all it holds; only for folders that the caller has just made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -6,6 +6,7 @@ written as the batch's change set. The current table is merge-on-read: the
 latest load of every ID across all change sets, restricted to known
 patients. A later copy whose patient is unknown therefore removes the
 appointment, exactly as the batch model drops a surviving orphan copy.
+``store_appointments`` writes that table as ``silver.stg_appointments``.
 
 Writing only the batch keeps each trigger's cost proportional to the new
 rows, whatever the size of the table; the merge is a distributed
@@ -26,6 +27,7 @@ from clinicflow.operators.dedup import dedup_latest
 from clinicflow.operators.joins import drop_orphans
 from clinicflow.plans.silver import STG_APPOINTMENTS_COLUMNS, clean_appointments
 from clinicflow.sources.files import list_entries
+from clinicflow.sources.layers import Warehouse
 from clinicflow.streaming.common import read_batches, read_feed, write_batch
 
 
@@ -35,7 +37,7 @@ def start_appointments_merge_stream(
     checkpoint_dir: str,
     changes_dir: str,
     schema: StructType | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging the appointment feed at ``source`` into the change sets at ``changes_dir``."""
@@ -111,3 +113,19 @@ def current_appointments(
     """Silver appointments as of the last merged batch: latest load per ID, known patients only."""
     latest = merged_changes(spark, changes_dir, snapshot_dir)
     return drop_orphans(latest, patients, "patient_id").select(*STG_APPOINTMENTS_COLUMNS)
+
+
+def store_appointments(
+    spark: SparkSession,
+    changes_dir: str,
+    patients: DataFrame,
+    warehouse: Warehouse,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
+    """Replace the stored ``silver.stg_appointments`` with the merged table and return it.
+
+    Run it after the stream has caught up. The change sets keep appointments of
+    patients who are not known yet, so these appear once the patient does.
+    """
+    merged = current_appointments(spark, changes_dir, patients, snapshot_dir)
+    return warehouse.save(merged, "silver", "stg_appointments")

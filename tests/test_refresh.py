@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinicflow.plans import refresh
 from clinicflow.plans.checks import QualityGateError
-from clinicflow.sources.csv import write_csv
+from clinicflow.plans.report_pack import report_pack
+from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.layers import Warehouse
 from tests.helpers import appointments, patients, raw_table
 
@@ -75,3 +77,30 @@ def test_rerun_replaces_partial_tables(spark, scratch):
     junk.write.mode("append").parquet(w.path("gold", "dim_patients"))
     junk.write.mode("append").parquet(w.path("silver", "stg_patients"))
     assert [tuple(r) for r in refresh.full_refresh(spark, raw, wh).collect()] == EXPECTED
+
+
+def test_refresh_keeps_quoted_line_breaks_with_another_delimiter(spark, scratch):
+    raw, wh = os.path.join(scratch, "raw"), os.path.join(scratch, "wh")
+    write_exports(spark, raw)
+    for name in ("patients", "appointments", "lab_results", "lab_reference_ranges"):
+        export = read_csv_text(spark, os.path.join(raw, f"{name}.csv"))
+        if name == "lab_results":
+            remark = F.when(F.col("result_id") == "L2", 'see "note";\nrepeat').otherwise(F.col("result_value"))
+            export = export.withColumn("result_value", remark)
+        write_csv(export, os.path.join(scratch, "raw2", f"{name}.csv"), delimiter=";")
+    counts = refresh.full_refresh(spark, os.path.join(scratch, "raw2"), wh, delimiter=";", multi_line=True)
+    assert [tuple(r) for r in counts.collect()] == EXPECTED
+    values = {r.result_value for r in Warehouse(spark, wh).table("bronze", "lab_results").collect()}
+    assert values == {"5.0", 'see "note";\nrepeat'}
+
+
+def test_report_pack_reads_the_stored_tables(spark, scratch):
+    raw, wh = os.path.join(scratch, "raw"), os.path.join(scratch, "wh")
+    write_exports(spark, raw)
+    refresh.full_refresh(spark, raw, wh)
+    figures = {tuple(r)[:4]: r.value for r in report_pack(Warehouse(spark, wh)).collect()}
+    assert figures["total_revenue", None, None, "total_revenue_usd"] == 10.0
+    assert figures["cleaning_audit", "appointments", None, "removed"] == 2.0
+    assert figures["monthly_trend", "2024-02-01", None, "total_appointments"] == 1.0
+    assert figures["revenue_growth", "2024-01-01", None, "growth_pct"] is None
+    assert len({report for report, *_ in figures}) == 10

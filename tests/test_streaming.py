@@ -9,11 +9,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clinicflow.plans import gold, silver
+from clinicflow.sources.layers import Warehouse
 from clinicflow.streaming.common import run_until_caught_up
 from clinicflow.streaming.incremental import (
     compact_changes,
     current_appointments,
     start_appointments_merge_stream,
+    store_appointments,
 )
 from clinicflow.streaming.labs import lab_results_by_test_from_partials, start_lab_results_stream
 from clinicflow.streaming.monthly import (
@@ -90,7 +92,7 @@ def test_incremental_merge_latest_load_wins(spark, scratch):
             os.path.join(feed, f"load-{i}")
         )
     schema = spark.read.parquet(os.path.join(feed, "load-0")).schema
-    run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema))
+    run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema, max_files_per_trigger=1))
     out = {r.appointment_id: r.status for r in current_appointments(spark, changes, known).collect()}
     assert out == {"A2": "cancelled"}
     run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema))
@@ -128,3 +130,15 @@ def test_lab_stream_resumes_after_a_stop(spark, scratch):
     run_until_caught_up(start_lab_results_stream(spark, feed, ranges, ckpt, out, schema=first.schema))
     expected = gold.agg_lab_results_by_test(silver.stg_lab_results(first.unionByName(late), ranges))
     assert nan_safe(lab_results_by_test_from_partials(spark, out)) == nan_safe(expected)
+
+
+def test_stored_appointments_hold_known_patients_only_and_late_ones_once_known(spark, scratch):
+    feed, ckpt, changes = (os.path.join(scratch, p) for p in ("feed", "ckpt", "changes"))
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"), catalog=False)
+    stored = lambda: {r.appointment_id for r in warehouse.table("silver", "stg_appointments").collect()}
+    write_batch_files(spark, feed, BATCHES)
+    schema = appointments(spark, []).schema
+    for known, expected in ((["P1"], {"A1", "A3"}), (["P1"], {"A1", "A3"}), (["P1", "P9"], {"A1", "A3", "A4"})):
+        run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema))
+        store_appointments(spark, changes, silver.patient_keys(patients(spark, known)), warehouse)
+        assert stored() == expected
