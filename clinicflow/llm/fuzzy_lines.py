@@ -33,7 +33,7 @@ def _line_shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray,
     )
 
 
-def repeated_fuzzy_lines(docs: DataFrame, size: int = 9, threshold: float = 0.8, recall: float = 0.98, max_hashes: int = 50) -> DataFrame:
+def repeated_fuzzy_lines(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.98, max_hashes: int = 50) -> DataFrame:
     """One row per document with its lines that stand, equal or similar, elsewhere too.
 
     Lines are similar when the Jaccard similarity of their sets of ``size``-character

@@ -9,9 +9,16 @@ def test_one_line_of_each_group_stays(spark):
     docs = corpus.documents(spark).filter("doc_id >= 300 or doc_id is null").unionByName(spark.createDataFrame([(*r, "text", 1) for r in rows], corpus.SCHEMA))
     found = repeated_fuzzy_lines(docs)
     removed = {r.doc_id: (r.removed_lines, r.kept_in) for r in found.collect() if r.n_removed}
-    assert removed == {1: ([2], [1]), 2: ([1], [1]), 3: ([0], [1])}
+    assert removed == {1: ([2], [1]), 2: ([1, 2], [1, 2]), 3: ([0], [1])}
     left = without_repeated_lines(docs, found)
     texts = {r.doc_id: r.text for r in left.collect()}
     assert left.columns == docs.columns and left.count() == docs.count()
-    assert texts[3] == "own words of three" and texts[2] == "short\nshort" and texts[300] is None
+    assert texts[3] == "own words of three" and texts[2] == "short" and texts[300] is None
     assert repeated_fuzzy_lines(corpus.empty(spark)).count() == 0
+
+
+def test_one_changed_character_in_an_ordinary_line_is_a_small_change(spark):
+    line = "the quick brown fox jumps over the lazy dog by the old river"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("jumps", "jumqs")), (3, "the quick brown cat sleeps under a warm red roof all day long")], "doc_id long, text string")
+    assert len(line) == 60
+    assert {r.doc_id: (r.removed_lines, r.kept_in) for r in repeated_fuzzy_lines(docs).collect()} == {1: ([], []), 2: ([0], [1]), 3: ([], [])}
