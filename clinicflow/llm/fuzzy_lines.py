@@ -14,7 +14,10 @@ from clinicflow.llm.text_blocks import TextBlock, spans
 
 
 def _line_shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All runs of ``size`` characters of each line, without the white space around the line."""
+    """All runs of ``size`` characters of each line, without the white space around the line.
+
+    A shorter line that isn't blank has one element: the whole line.
+    """
     line_starts, line_ends = block.lines
     words = block.words
     first, last = np.searchsorted(words[0], line_starts), np.searchsorted(words[0], line_ends)
@@ -24,10 +27,10 @@ def _line_shingles(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray,
     length = begin.copy()
     begin[solid] = np.searchsorted(characters, words[0][first[solid]])
     length[solid] = np.searchsorted(characters, words[1][last[solid] - 1]) - begin[solid]
-    counts = np.maximum(length - size + 1, 0)
+    counts = np.where(length >= size, length - size + 1, np.minimum(length, 1))
     at = spans(begin, counts)
     return (
-        block.span_hashes(characters[at], characters[at + size]),
+        block.span_hashes(characters[at], characters[at + np.repeat(np.minimum(length, size), counts)]),
         np.concatenate(([0], np.cumsum(counts))),
         block.text_of(line_starts),
     )
@@ -45,7 +48,8 @@ def repeated_fuzzy_lines(docs: DataFrame, size: int = 5, threshold: float = 0.8,
     Returns ``doc_id``, ``n_removed``, ``removed_lines`` (numbers from 0 of the lines to
     remove), ``kept_in`` (for each, the doc_id where its group's line stays) and
     ``row_key`` (``xxhash64`` of doc_id and text). Lines of fewer than ``size``
-    characters, null and empty texts have nothing to remove. Documents without
+    characters are similar only to equal ones. Blank lines, null and empty texts
+    have nothing to remove. Documents without
     doc_id come last; rows that repeat doc_id and text keep the same lines.
     Other columns are ignored.
     """

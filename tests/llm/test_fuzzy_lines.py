@@ -22,3 +22,8 @@ def test_one_changed_character_in_an_ordinary_line_is_a_small_change(spark):
     docs = spark.createDataFrame([(1, line), (2, line.replace("jumps", "jumqs")), (3, "the quick brown cat sleeps under a warm red roof all day long")], "doc_id long, text string")
     assert len(line) == 60
     assert {r.doc_id: (r.removed_lines, r.kept_in) for r in repeated_fuzzy_lines(docs).collect()} == {1: ([], []), 2: ([0], [1]), 3: ([], [])}
+
+
+def test_lines_shorter_than_a_shingle_are_found_when_equal(spark):
+    docs = spark.createDataFrame([(1, "Of.\n\né"), (2, " Of. \n\nOn."), (3, "é\nOf"), (4, "")], "doc_id long, text string")
+    assert {r.doc_id: (r.removed_lines, r.kept_in) for r in repeated_fuzzy_lines(docs).collect()} == {1: ([], []), 2: ([0], [1]), 3: ([0], [1]), 4: ([], [])}
