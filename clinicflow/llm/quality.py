@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.ngram_join import ngram_jaccard_join
 from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import IS_SPACE, TextBlock, mix, text_blocks
@@ -83,37 +84,37 @@ def measure(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "host", "text", F.xxhash64("host", "text").alias("key")), run, schema)
 
 
-def repeated_lines(measured: DataFrame, share: float, min_documents: int, own_share: float) -> DataFrame:
+def repeated_lines(measured: DataFrame, docs: DataFrame, share: float, min_documents: int) -> DataFrame:
     """Lines to remove from each text: ``key``, ``removed`` (line numbers from 0), ``removed_words``.
 
-    Counts in how many different documents of its host each line stands; exact
-    copies count once. A line is over the limit when that number is at least
-    ``min_documents`` and more than ``share`` of the host's documents. Near
-    copies of one document also share their lines, but have little else. So a
-    line is removed only if the limit is still exceeded when just those
-    documents count that have at least ``own_share`` of their words in other lines.
+    Counts in how many different documents of its host each line stands. A line is
+    removed when that number is at least ``min_documents`` and more than ``share`` of
+    the host's documents. Copies count once, and so do near copies, which share
+    0.8 of their word pairs or are joined by such links: else every copy of a
+    document would lose its text. ``docs`` has the ``host`` and ``text`` of what was measured.
     """
-    unique = measured.select("key", "host", "n_words", "lines").dropDuplicates(["key"])
+    unique = measured.select("key", "host", "lines").dropDuplicates(["key"])
     limits = unique.groupBy("host").agg(F.greatest(F.lit(min_documents - 1), F.count("*") * share).alias("limit"))
-    lines = unique.select("key", "host", "n_words", F.posexplode("lines").alias("number", "at")).select("key", "host", "n_words", "number", "at.*").filter("words > 0")
+    lines = unique.select("key", "host", F.posexplode("lines").alias("number", "at")).select("key", "host", "number", "at.*").filter("words > 0")
 
-    def over_limit(rows: DataFrame) -> DataFrame:
-        counts = rows.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    def over_limit(rows: DataFrame, document: str) -> DataFrame:
+        counts = rows.select("host", "line", document).distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
         same_host = counts["host"].eqNullSafe(limits["host"])
         return counts.join(limits, same_host).filter("documents > limit").select(counts["host"].alias("at_host"), F.col("line").alias("at_line"))
 
     def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
         return rows.join(chosen, rows["host"].eqNullSafe(chosen["at_host"]) & (rows["line"] == chosen["at_line"]), "left_semi")
 
-    frequent = stored(among(lines, over_limit(lines)), "frequent-lines")
-    own = frequent.groupBy("key").agg((1 - F.sum("words") / F.first("n_words")).alias("own")).filter(F.col("own") >= own_share)
-    boilerplate = among(frequent, over_limit(frequent.join(own, "key", "left_semi")))
+    frequent = stored(among(lines, over_limit(lines, "key")), "frequent-lines")
+    texts = docs.select(F.xxhash64("host", "text").alias("doc_id"), "text").join(frequent.select(F.col("key").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = stored(texts.dropDuplicates(["doc_id"]), "texts-with-frequent-lines")
+    # A line over the limit has many copies to link through, so a single pair may be missed.
+    classes = ngram_jaccard_join(texts, n=2, recall=0.9).select(F.col("doc_id").alias("key"), "class_id")
+    boilerplate = among(frequent, over_limit(frequent.join(classes, "key"), "class_id"))
     return boilerplate.groupBy("key").agg(F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words"))
 
 
-def quality_verdicts(
-    docs: DataFrame, host: str = "source", share: float = 0.01, min_documents: int = 10, own_share: float = 0.8, min_left: float = 0.2
-) -> DataFrame:
+def quality_verdicts(docs: DataFrame, host: str = "source", share: float = 0.01, min_documents: int = 10, min_left: float = 0.2) -> DataFrame:
     """One row per document with its measures and verdict.
 
     A document fails the base rules with fewer than 10 words, or when more than
@@ -128,8 +129,9 @@ def quality_verdicts(
     without a host form a host of their own; rows with null or repeated doc_ids
     are judged like others. Other columns are ignored.
     """
-    measured = stored(measure(docs.withColumn("host", F.col(host))), "measures")
-    removed = repeated_lines(measured, share, min_documents, own_share)
+    docs = docs.withColumn("host", F.col(host))
+    measured = stored(measure(docs), "measures")
+    removed = repeated_lines(measured, docs, share, min_documents)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
     return (

@@ -41,3 +41,15 @@ def test_documents_of_boilerplate_go_and_near_copies_stay(spark):
     found = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert [i for i, r in found.items() if not r.kept] == [100]
     assert sorted(found[3].removed_lines) == [0, 2] and not found[101].removed_lines and not found[205].removed_lines
+
+
+def test_boilerplate_goes_from_hosts_whose_pages_are_mostly_boilerplate(spark):
+    notice = "all rights are reserved and this notice must stay in place"
+    menu = "home news sport weather contact about terms privacy help search"
+    rows = []
+    for own in (21, 6):
+        rows += [(1000 * own + i, f"{notice}\n{' '.join(f'w{i}x{k}' for k in range(own))}\n{menu}", f"host {own}") for i in range(40)]
+        rows.append((1000 * own + 100, f"{notice}\n{menu}\nbye", f"host {own}"))
+    found = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert sorted(i for i, r in found.items() if not r.kept) == [6100, 21100]
+    assert sorted(found[21003].removed_lines) == sorted(found[6003].removed_lines) == [0, 2]
