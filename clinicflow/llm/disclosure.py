@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Each
 value is a protected entity. Hiding the value alone may not be enough: a term
-that the corpus uses almost only near one entity still identifies it. How much
-a term reveals is estimated from co-occurrence over the whole corpus.
+that the corpus uses almost only in documents with one entity still identifies it.
+How much a term reveals is estimated from co-occurrence over the whole corpus.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.ngram_join import ngram_jaccard_join
 from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
@@ -90,56 +91,63 @@ def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, block.span_hashes(starts, ends).view(np.int64)
 
 
-def _mentions(docs: DataFrame, window: int) -> DataFrame:
-    """Findings of each document, and the ``window`` terms on either side of each."""
+def _places(block: TextBlock, at: np.ndarray) -> np.ndarray:
+    """The character, counted from the start of its text, at which each byte position lies."""
+    characters = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
+    return characters[at] - characters[block.bounds[np.searchsorted(block.bounds[:-1], at, "right") - 1]]
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Findings of each document, and the different entities among them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found = find_personal_data(block)
-                found.sort(key=lambda f: (int(np.searchsorted(block.bounds, f[1], "right")), f))
                 spans: list[list[dict]] = [[] for _ in range(block.size)]
-                near: list[list[dict]] = [[] for _ in range(block.size)]
+                entities: list[set[int]] = [set() for _ in range(block.size)]
                 if found:
-                    kind, start, end = np.array(found).T
-                    text = block.text_of(start)
-                    characters = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))
-                    place = lambda at: np.searchsorted(characters, at)
-                    origin = place(block.bounds[:-1])
-                    entity = block.span_hashes(start, end).view(np.int64)
-                    term_start, term_end, term = _terms(block)
-                    covered = np.zeros(len(block.data) + 1, np.int32)
-                    np.add.at(covered, start, 1)
-                    np.add.at(covered, end, -1)
-                    covered = np.cumsum(covered) > 0
-                    first, last = np.searchsorted(block.words[1], start, "right"), np.searchsorted(block.words[0], end)
-                    for i, d in enumerate(text.tolist()):
-                        spans[d].append({"kind": KINDS[kind[i]], "start": int(place(start[i]) - origin[d]), "end": int(place(end[i]) - origin[d])})
-                        low, high = max(first[i] - window, block.word_bounds[d]), min(last[i] + window, block.word_bounds[d + 1])
-                        around = [j for j in (*range(low, first[i]), *range(last[i], high)) if not covered[term_start[j]]]
-                        context = int(mix(np.add.reduce(mix(term[around].view(np.uint64)), keepdims=True)).view(np.int64)[0]) if around else 0
-                        for j in around:
-                            near[d].append(
-                                {
-                                    "entity": int(entity[i]),
-                                    "context": context,
-                                    "term": int(term[j]),
-                                    "start": int(place(term_start[j]) - origin[d]),
-                                    "end": int(place(term_end[j]) - origin[d]),
-                                }
-                            )
+                    kind, start, end = np.array(sorted(found)).T
+                    columns = (block.text_of(start), kind, _places(block, start), _places(block, end), block.span_hashes(start, end).view(np.int64))
+                    for d, k, first, last, entity in zip(*(c.tolist() for c in columns), strict=True):
+                        spans[d].append({"kind": KINDS[k], "start": first, "end": last})
+                        entities[d].add(entity)
                 given = [batch.column(c).slice(block.first, block.size) for c in ("doc_id", "row_key")]
-                yield pa.RecordBatch.from_arrays([*given, pa.array(spans, SPANS), pa.array(near, NEAR)], names=["doc_id", "row_key", "spans", "near"])
+                listed = pa.array([list(e) for e in entities], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*given, pa.array(spans, SPANS), listed], names=["doc_id", "row_key", "spans", "entities"])
 
-    schema = (
-        "doc_id long, row_key long, spans array<struct<kind string, start int, end int>>,"
-        " near array<struct<entity long, context long, term long, start int, end int>>"
-    )
-    return map_batches(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")), run, schema)
+    schema = "doc_id long, row_key long, spans array<struct<kind string, start int, end int>>, entities array<long>"
+    return map_batches(texts.select("doc_id", "text", "row_key"), run, schema)
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-NEAR = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+
+
+def _term_places(texts: DataFrame) -> DataFrame:
+    """Every place of every term outside personal data: ``row_key``, ``term``, ``start``, ``end``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                start, end, term = _terms(block)
+                edges = np.zeros(len(block.data) + 1, np.int32)
+                for _, a, b in find_personal_data(block):
+                    edges[a] += 1
+                    edges[b] -= 1
+                hidden = np.concatenate(([0], np.cumsum(np.cumsum(edges) > 0)))
+                free = hidden[end] == hidden[start]
+                start, end, term = start[free], end[free], term[free]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("row_key").take(pa.array(block.first + block.text_of(start))),
+                        pa.array(term),
+                        pa.array(_places(block, start).astype(np.int32)),
+                        pa.array(_places(block, end).astype(np.int32)),
+                    ],
+                    names=["row_key", "term", "start", "end"],
+                )
+
+    return map_batches(texts.select("row_key", "text"), run, "row_key long, term long, start int, end int")
 
 
 def _term_documents(docs: DataFrame) -> DataFrame:
@@ -158,20 +166,21 @@ def _term_documents(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), run, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents"))
 
 
-def find_disclosures(docs: DataFrame, window: int = 8, min_contexts: int = 3, general_bits: float = 1.0, removed_bits: float = 0.5) -> DataFrame:
+def find_disclosures(docs: DataFrame, min_contexts: int = 3, general_bits: float = 1.0, removed_bits: float = 0.5) -> DataFrame:
     """One row per document with its personal data and the terms that reveal it.
 
     ``email``, ``ip``, ``card`` and ``phone`` are matched from the left without
     overlaps within a kind; IP parts over 255, card numbers without 16 to 19
     digits and a valid check digit, and phone numbers without 8 to 15 digits are dropped.
 
-    For a term among the ``window`` words on either side of an entity, the chance
-    that a document with the term speaks of the entity is the number of documents
-    in which they stand together over all documents with the term. What stays
-    unknown about the entity, minus the logarithm of that chance, is measured in bits:
-    up to ``removed_bits`` the term must go (``removed``), up to ``general_bits`` it is
-    to be replaced by a general word (``general``). Both need ``min_contexts``
-    different surroundings, so copies of one text prove nothing.
+    For a term and an entity that share documents, the chance that a document with
+    the term speaks of the entity is the number of documents with both over all
+    documents with the term. What stays unknown about the entity, minus the
+    logarithm of that chance, is measured in bits: up to ``removed_bits`` the term
+    must go (``removed``), up to ``general_bits`` it is to be replaced by a general
+    word (``general``), wherever it stands in the corpus. Both need ``min_contexts``
+    different documents with term and entity; copies and near copies count as
+    one, since they prove nothing. An entity in fewer documents is found by its pattern alone.
 
     Returns ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (of
     the pattern matches as kind:start:end, comma-joined), ``spans`` (all findings in that
@@ -179,26 +188,33 @@ def find_disclosures(docs: DataFrame, window: int = 8, min_contexts: int = 3, ge
     Null texts count as empty and have no findings. Null and repeated doc_ids
     are documents like others. Other columns are ignored.
     """
-    mentions = stored(_mentions(docs, window), "mentions")
-    near = mentions.select("row_key", F.inline("near"))
-    together = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("row_key").alias("together"))
-    together = together.filter(F.col("contexts") >= min_contexts)
-    unknown = -F.log2(F.least(F.lit(1.0), F.col("together") / F.col("documents")))
-    telling = together.join(_term_documents(docs), "term").withColumn("bits", unknown).filter(F.col("bits") <= general_bits)
-    telling = stored(telling.select("entity", "term", (F.col("bits") <= removed_bits).alias("must_go")), "disclosing-terms")
-    added = (
-        near.join(telling, ["entity", "term"])
-        .groupBy("row_key", "start", "end")
-        .agg(F.max("must_go").alias("must_go"))
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct(F.when(F.col("must_go"), "removed").otherwise("general").alias("kind"), "start", "end")).alias("added"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    mentions = stored(_mentions(texts), "mentions")
+    named = mentions.select("row_key", F.explode("entities").alias("entity")).groupBy("row_key", "entity").agg(F.count("*").alias("rows"))
+    often = named.groupBy("entity").agg(F.count("*").alias("n")).filter(F.col("n") >= min_contexts).select("entity")
+    named = stored(named.join(often, "entity"), "entities")
+    examined = texts.join(named.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
+    examined = stored(examined.select("row_key", "text"), "texts-with-entities")
+    contexts = ngram_jaccard_join(examined.withColumnRenamed("row_key", "doc_id"), n=2).select(F.col("doc_id").alias("row_key"), "class_id")
+    together = (
+        _term_places(examined)
+        .select("row_key", "term")
+        .distinct()
+        .join(named.join(contexts, "row_key"), "row_key")
+        .groupBy("entity", "term")
+        .agg(F.countDistinct("class_id").alias("contexts"), F.sum("rows").alias("together"))
+        .filter(F.col("contexts") >= min_contexts)
     )
+    unknown = -F.log2(F.least(F.lit(1.0), F.col("together") / F.col("documents")))
+    telling = together.join(_term_documents(docs), "term").groupBy("term").agg(F.min(unknown).alias("bits")).filter(F.col("bits") <= general_bits)
+    telling = stored(telling.select("term", F.when(F.col("bits") <= removed_bits, "removed").otherwise("general").alias("kind")), "disclosing-terms")
+    added = _term_places(texts).join(telling, "term").groupBy("row_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     base = text(F.col("spans"))
     more = text(F.sort_array("added"))
     return (
-        mentions.drop("near")
+        mentions.drop("entities")
         .join(added, "row_key", "left")
         .select(
             "doc_id",

@@ -50,8 +50,22 @@ def test_terms_that_stand_almost_only_near_one_entity_are_found(spark):
     rows = [(i, f"note {i} from Zorblat at z@mail.example about item {i * 7}") for i in range(5)]
     rows += [(10 + i, f"the item {i} came from here") for i in range(30)]
     rows += [(50 + i, "copied text by Quibbly at q@mail.example") for i in range(5)]
+    rows += [(60 + i, f"we met at gate {i}") for i in range(10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = find_disclosures(docs)
     texts = {r.doc_id: r.text for r in sanitised_texts(docs, found).collect()}
     assert "Zorblat" not in texts[0] and "[email]" in texts[0] and "item" in texts[0]
     assert texts[50] == "copied text by Quibbly at [email]" and texts[10] == rows[5][1]
+
+
+def test_terms_far_from_an_entity_are_found_and_marked_everywhere(spark):
+    # Made-up names and addresses for the test.
+    body = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(i, f"Zorblat wrote\n{body(i)}\nZorblat again\nreply to z@mail.example") for i in range(4)]
+    rows += [(10 + i, f"she wrote again to reply {i}") for i in range(20)] + [(40, "é then Zorblat, left")]
+    rows += [(50 + i, f"Quibbly {body(99)} {body(98)} q@mail.example copy{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in sanitised_texts(docs, find_disclosures(docs)).collect()}
+    assert texts[0] == f" wrote\n{body(0)}\n again\nreply to [email]"
+    assert texts[40] == "é then , left" and texts[10] == rows[4][1]
+    assert texts[51] == rows[26][1].replace("q@mail.example", "[email]")
