@@ -142,15 +142,16 @@ def mix_sources(
         .select("source_no", "size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
     rank = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy("place", "doc_id"))
+    ranked = placed.filter("wanted > 0").withColumn("rank", rank).join(before, ["source_no", "size", "part"])
     return (
-        placed.withColumn("rank", rank)
-        .join(before, ["source_no", "size", "part"], "left")
+        ranked.withColumn("more", (F.col("rank") + F.col("before") <= F.col("wanted")).cast("int"))
+        .unionByName(placed.filter("wanted is null or wanted = 0").withColumn("more", F.lit(0)), allowMissingColumns=True)
         .select(
             "doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("size") * (F.col("rounds") + F.when(F.col("rank") + F.col("before") <= F.col("wanted"), 1).otherwise(0))).alias("taken"),
+            (F.col("size") * (F.col("rounds") + F.col("more"))).alias("taken"),
             "source",
             "row_key",
         )

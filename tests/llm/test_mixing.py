@@ -48,3 +48,13 @@ def test_many_documents_of_one_length_are_ranked_in_parts(spark, monkeypatch):
     for source in "ab":
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 3
+
+
+def test_documents_without_words_are_not_ranked(spark):
+    docs = spark.range(90).selectExpr("id as doc_id", "if(id % 3 = 0, null, 'three words here') as text", "'a' as source")
+    mixed = mix_sources(docs, budget=0.5)
+    rows = mixed.collect()
+    assert len(rows) == 90 and sum(r.taken for r in rows) == 90 and all(r.taken == 0 for r in rows if r.doc_id % 3 == 0)
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    below_rank = plan[plan.index("row_number()") :]
+    assert "(wanted#" in below_rank[: below_rank.index("Relation")]
