@@ -148,3 +148,12 @@ def quality_verdicts(docs: DataFrame, host: str = "source", share: float = 0.01,
             F.col("key").alias("text_key"),
         )
     )
+
+
+def without_host_lines(docs: DataFrame, verdicts: DataFrame, host: str = "source") -> DataFrame:
+    """The documents, all columns, with the ``removed_lines`` of ``quality_verdicts`` taken out of ``text``."""
+    lines = verdicts.filter("size(removed_lines) > 0").select(F.col("text_key").alias("key"), F.col("removed_lines").alias("gone")).dropDuplicates(["key"])
+    packed = docs.select(F.xxhash64(host, "text").alias("key"), F.struct("*").alias("doc")).join(lines, "key", "left")
+    stays = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stays, "\n"))
+    return packed.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

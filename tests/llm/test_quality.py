@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from clinicflow.llm.quality import quality_verdicts
+from clinicflow.llm.quality import quality_verdicts, without_host_lines
 from tests.llm import corpus
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,3 +53,10 @@ def test_boilerplate_goes_from_hosts_whose_pages_are_mostly_boilerplate(spark):
     found = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert sorted(i for i, r in found.items() if not r.kept) == [6100, 21100]
     assert sorted(found[21003].removed_lines) == sorted(found[6003].removed_lines) == [0, 2]
+
+
+def test_removed_lines_are_taken_out_of_the_texts(spark):
+    docs = spark.createDataFrame([(1, "menu\nown words\nmenu", "a"), (2, "menu\nown words\nmenu", None), (3, None, "a")], "doc_id long, text string, source string")
+    lines = "if(doc_id = 1, array(0, 2), cast(array() as array<int>)) as removed_lines"
+    left = without_host_lines(docs, docs.selectExpr("xxhash64(source, text) as text_key", lines))
+    assert left.columns == docs.columns and {r.doc_id: r.text for r in left.collect()} == {1: "own words", 2: "menu\nown words\nmenu", 3: None}
