@@ -10,6 +10,7 @@ from clinicflow.llm.exact_dedup import exact_duplicates
 from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines
 from clinicflow.llm.mixing import mix_sources
 from clinicflow.llm.ngram_join import ngram_jaccard_join
+from clinicflow.llm.packing import packed_documents
 from clinicflow.llm.quality import quality_verdicts
 from clinicflow.llm.sharding import shard_documents
 from clinicflow.llm.warc import archived_pages
@@ -62,3 +63,8 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its personal data and the terms that give it away."""
     return find_disclosures(_table(spark, source_dir, "documents"))
+
+
+def packed_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's token pieces, packed into sequences of at most 2048 tokens."""
+    return packed_documents(_table(spark, source_dir, "documents"))
