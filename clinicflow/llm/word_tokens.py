@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 from clinicflow.llm.text_blocks import spans
 
 #: Different words whose ids a worker keeps; it starts afresh beyond that.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+#: The pre-tokenizer always cuts here, so a word is the same with and without the sign behind it.
+SIGN_AFTER_LETTER = r"([A-Za-z0-9])([.,;:!?])"
 #: Words handed to the tokenizer at once.
 CALL_WORDS = 50_000
 
@@ -29,8 +31,9 @@ def reads_words_alone(description: str) -> bool:
     pattern = steps[0].get("pattern", {}).get("Regex", "")
     takes_space = pattern.replace(r"[^\s", "[^").count(r"\s") or " " in pattern
     special = any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in saved["added_tokens"])
+    letters_alone = r"[\p{L}]+" in pattern and r"[^\s\p{L}\p{N}]+" in pattern
     drops = steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
-    return bool(drops and not takes_space and not special)
+    return bool(drops and letters_alone and not takes_space and not special)
 
 
 class WordTokenizer:
@@ -63,7 +66,8 @@ class WordTokenizer:
         """All texts' ids end to end, and each text's number of ids; null counts as empty."""
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
-        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), SIGN_AFTER_LETTER, r"\1 \2")
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         different = coded.dictionary.to_pylist()
         self._learn([w for w in different if w not in self.numbers])

@@ -11,7 +11,7 @@ from tests.llm import corpus
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 #: Made-up texts: signs that normalisation changes, joins or drops, and spelled-out special tokens.
-ODD_TEXTS = ["ΣΑΣ Σ İstanbul ǅ", "é ́x 가", "a<|endoftext|>b <|startoftext|>", "it's 'tis 12½ ٣٤", "a b c\x1cd", "...'s x's''s\n\n", "﻿​  "]
+ODD_TEXTS = ["End.Start, a.b.c 1.5,x é.f ;g", "ΣΑΣ Σ İstanbul ǅ", "é ́x 가", "a<|endoftext|>b <|startoftext|>", "it's 'tis 12½ ٣٤", "a b c\x1cd", "...'s x's''s\n\n", "﻿​  "]
 
 
 def places_are_gapless(rows, limits):
