@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.llm.bpe import tokenized_documents
+from clinicflow.llm.collocations import mine_collocations
 from clinicflow.llm.disclosure import find_disclosures
 from clinicflow.llm.exact_dedup import exact_duplicates
 from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines
@@ -68,3 +69,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token pieces, packed into sequences of at most 2048 tokens."""
     return packed_documents(_table(spark, source_dir, "documents"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return mine_collocations(_table(spark, source_dir, "documents"))
