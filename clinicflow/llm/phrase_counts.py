@@ -230,6 +230,8 @@ def count_phrases(texts: DataFrame, k: int, frequent: PhraseFilter | None, min_c
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
     runs = map_batches(texts.select("lang", "text"), lambda batches: _count(batches, k, shared.value), "lang string, phrase string, n long")
-    by_prefix = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    merged = by_prefix.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return merged.filter((F.col("n") >= min_count) | F.col("phrase").isNull()).drop("prefix")
+    keys = ["lang", "phrase"]
+    if k > 2:  # of shorter phrases, the first two words are all there is
+        runs, keys = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)), ["lang", "prefix", "phrase"]
+    merged = runs.repartition(*keys[:2]).groupBy(*keys).agg(F.sum("n").alias("n"))
+    return merged.filter((F.col("n") >= min_count) | F.col("phrase").isNull()).select("lang", "phrase", "n")
