@@ -6,19 +6,54 @@ shuffle joins by the measured size in bytes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+#: A key with more than this share of the rows is heavy; there can't be more than a hundred such keys.
+HEAVY_SHARE = 0.01
+#: Tasks that a heavy key's rows are spread over in a join.
+HEAVY_PARTS = 64
+
+
+def heavy_keys(df: DataFrame, key: Column | str, share: float = HEAVY_SHARE) -> list[str]:
+    """The non-NULL keys that hold more than about ``share`` of the rows, found in one pass over ``key``.
+
+    Counts come from a sketch of bounded size, whose error is far below ``share``.
+    """
+    value = F.col(key) if isinstance(key, str) else key
+    counted = df.select(value.cast("string").alias("_key")).filter("_key is not null")
+    row = counted.agg(F.expr(f"approx_top_k(_key, {round(1 / share)}, {round(100 / share)})").alias("top"), F.count("*").alias("n")).first()
+    return sorted(item["item"] for item in row.top or [] if item["count"] > share * row.n)
+
+
+def drop_orphans(child: DataFrame, parent: DataFrame, key: str, heavy: Sequence[str] = ()) -> DataFrame:
     """Child rows whose ``key`` exists in ``parent``; only child columns are kept.
 
     A semi join: each child row appears at most once whatever the parent holds,
-    so it equals an inner join against a parent with unique keys.
+    so it equals an inner join against a parent with unique keys. Rows of the
+    ``heavy`` keys, as ``heavy_keys`` finds them, are dealt to many tasks, each with
+    its own copy of the key, when the parent is too large to broadcast.
+    """
+    child, parent, keys = spread_heavy_keys(child, parent.select(key), key, heavy)
+    return child.join(parent, keys, "left_semi").drop("_part")
+
+
+def spread_heavy_keys(
+    child: DataFrame, parent: DataFrame, key: str, heavy: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of an equi-join on ``key`` and its columns, with heavy keys cut into parts (``_part``).
+
+    A child row lies in one part, a parent row of a heavy key in all of them.
     """
-    return child.join(parent.select(key), on=key, how="left_semi")
+    if not heavy:
+        return child, parent, [key]
+    is_heavy = F.col(key).isin(list(heavy))
+    part = F.when(is_heavy, F.pmod(F.xxhash64(*child.columns), F.lit(HEAVY_PARTS)).cast("int")).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_heavy, HEAVY_PARTS - 1).otherwise(0)))
+    return child.withColumn("_part", part), parent.withColumn("_part", copies), [key, "_part"]
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -46,7 +46,7 @@ def model_builders(
     return {
         "stg_patients": lambda: silver.stg_patients(bronze("patients")),
         "stg_appointments": lambda: silver.stg_appointments(
-            bronze("appointments"), built["stg_patients"]
+            bronze("appointments"), built["stg_patients"], heavy=silver.heavy_patients(bronze("appointments"))
         ),
         "stg_lab_results": lambda: silver.stg_lab_results(
             bronze("lab_results"), bronze("lab_reference_ranges")

@@ -7,6 +7,7 @@ DataFrame; nothing runs until a caller writes or collects the result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from clinicflow.functions.text import (
     standardize_status,
 )
 from clinicflow.operators.dedup import dedup_latest
-from clinicflow.operators.joins import drop_orphans, lookup_join
+from clinicflow.operators.joins import drop_orphans, heavy_keys, lookup_join
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME, with_load_time
 
 STG_PATIENTS_COLUMNS = (
@@ -102,17 +103,22 @@ def unique_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME)
     return dedup_latest(cleaned, ["appointment_id"], [F.col("_ingested_at").desc()])
 
 
+def heavy_patients(raw: DataFrame) -> list[str]:
+    """Patients with a large share of all raw rows, such as a placeholder account for walk-in guests."""
+    return heavy_keys(raw, clean_trim("patient_id"))
+
+
 def stg_appointments(
-    raw: DataFrame, patients: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME
+    raw: DataFrame, patients: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME, heavy: Sequence[str] = ()
 ) -> DataFrame:
     """One cleaned row per trimmed appointment_id, for known patients only.
 
     ``patients`` holds the known ``patient_id`` values (``stg_patients`` or
-    ``patient_keys``). Deduplication comes first and the orphan filter second, so when the
+    ``patient_keys``); ``heavy`` names the ``heavy_patients``. Deduplication comes first and the orphan filter second, so when the
     surviving copy points at an unknown patient the appointment is dropped.
     """
     appointments = unique_appointments(raw, load_time)
-    return drop_orphans(appointments, patients, "patient_id").select(*STG_APPOINTMENTS_COLUMNS)
+    return drop_orphans(appointments, patients, "patient_id", heavy).select(*STG_APPOINTMENTS_COLUMNS)
 
 
 def lab_ranges(raw_ranges: DataFrame) -> DataFrame:
