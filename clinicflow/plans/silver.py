@@ -50,10 +50,11 @@ STATUSES = ("completed", "cancelled", "no_show")
 LoadTime = dt.datetime | str | None
 
 
-def clean_patients(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Row-wise cleaning of raw patients, before deduplication."""
+def clean_patients(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-wise cleaning of raw patients, before deduplication; columns in ``keep`` pass through as they are."""
     raw = with_load_time(raw, load_time)
     return raw.select(
+        *keep,
         clean_trim("patient_id").alias("patient_id"),
         capitalize_first("first_name").alias("first_name"),
         capitalize_first("last_name").alias("last_name"),
@@ -81,10 +82,11 @@ def patient_keys(raw: DataFrame) -> DataFrame:
     return raw.select(clean_trim("patient_id").alias("patient_id")).distinct()
 
 
-def clean_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Row-wise cleaning of raw appointments, before deduplication."""
+def clean_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-wise cleaning of raw appointments, before deduplication; columns in ``keep`` pass through as they are."""
     raw = with_load_time(raw, load_time)
     return raw.select(
+        *keep,
         clean_trim("appointment_id").alias("appointment_id"),
         clean_trim("patient_id").alias("patient_id"),
         clean_trim("provider_name").alias("provider_name"),
