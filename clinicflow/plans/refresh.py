@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicflow.plans import gold, silver
 from clinicflow.plans.checks import DECLARED_CHECKS, Check, QualityGateError, enforce
 from clinicflow.sources.ingest import ingest_directory
-from clinicflow.sources.layers import Warehouse, layer_row_counts
+from clinicflow.sources.layers import LAYERS, Warehouse, layer_row_counts
+from clinicflow.sources.published import PublishedTables
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME
 
 # (model, layer, upstream models), in build order.
@@ -122,3 +123,23 @@ def full_refresh(
     if failures:
         raise QualityGateError(failures)
     return layer_row_counts(spark, warehouse=warehouse)
+
+
+def publish_refresh(
+    store: PublishedTables,
+    raw_dir: str,
+    as_of: dt.date | str | None = gold.DEFAULT_AS_OF,
+    load_time: dt.datetime | str | None = DEFAULT_LOAD_TIME,
+) -> list[tuple[Check, int]]:
+    """Rebuild every layer from the CSV exports in ``raw_dir`` and publish all tables at once.
+
+    Readers of ``store`` keep the earlier tables until all new ones are stored and all
+    declared checks have passed. Returns the failed checks; if there are any, nothing is
+    published.
+    """
+    warehouse = Warehouse(store.spark, store.new_folder(), catalog=False)
+    ingest_directory(store.spark, raw_dir, warehouse, load_time)
+    _, failures = build_models(warehouse, as_of)
+    if not failures:
+        store.publish_warehouse(warehouse, {layer: warehouse.stored_tables(layer) for layer in LAYERS})
+    return failures

@@ -12,6 +12,7 @@ from clinicflow.plans.checks import QualityGateError
 from clinicflow.plans.report_pack import report_pack
 from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.layers import Warehouse
+from clinicflow.sources.published import PublishedTables, layer_counts
 from tests.helpers import appointments, patients, raw_table
 
 
@@ -104,3 +105,18 @@ def test_report_pack_reads_the_stored_tables(spark, scratch):
     assert figures["monthly_trend", "2024-02-01", None, "total_appointments"] == 1.0
     assert figures["revenue_growth", "2024-01-01", None, "growth_pct"] is None
     assert len({report for report, *_ in figures}) == 10
+
+
+def test_readers_keep_the_last_checked_release(spark, scratch):
+    store = PublishedTables(spark, os.path.join(scratch, "store"))
+    write_exports(spark, os.path.join(scratch, "good"))
+    write_exports(spark, os.path.join(scratch, "bad"), bad_status=True)
+    failures = refresh.publish_refresh(store, os.path.join(scratch, "bad"))
+    assert [c.column for c, _ in failures] == ["status"] and layer_counts(store).count() == 0
+    assert refresh.publish_refresh(store, os.path.join(scratch, "good")) == []
+    release = store.current()
+    assert sorted(map(tuple, layer_counts(store).collect())) == sorted(EXPECTED)
+    assert refresh.publish_refresh(store, os.path.join(scratch, "bad"))
+    assert store.current() == release
+    with pytest.raises(FileExistsError):
+        store.publish(release)
