@@ -25,7 +25,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import checks, gold, profiles, refresh, reports, reviews, silver
+from clinicflow.plans import checks, gold, identity, profiles, quarantine, refresh, reports, reviews, silver
 from clinicflow.session import default_warehouse, ensure_checkpoint_dir
 from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.files import delete_folder
@@ -455,3 +455,15 @@ def provider_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked and completed minutes per provider and week against weekly capacity."""
     ex = ClinicExports(spark, source_dir)
     return reviews.provider_utilisation(ex.stg_appointments, ex.raw("providers"))
+
+
+def patient_master_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every silver patient with the smallest patient ID of the same person and the number of their IDs."""
+    return identity.patient_master_index(ClinicExports(spark, source_dir).stg_patients)
+
+
+def cleaning_quarantine(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Every raw row that cleaning drops, with the reason; stored with all its columns as exported."""
+    store = Warehouse(spark, warehouse or default_warehouse(spark, source_dir), catalog=False)
+    ex = ClinicExports(spark, source_dir)
+    return quarantine.quarantine(store, *[ex.raw(name) for name in ("patients", "appointments", "lab_results")])

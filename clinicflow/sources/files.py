@@ -56,3 +56,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if fs.exists(file) or not fs.rename(hidden, file):
         raise FileExistsError(f"{path} was published meanwhile")
+
+
+def replace_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Move the folder ``new`` to ``path``; what was there moves to a hidden name beside it."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(new), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    old = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-replaced-{uuid.uuid4().hex}")
+    if fs.exists(target) and not fs.rename(target, old):
+        raise OSError(f"cannot move {path} aside")
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {new} to {path}")

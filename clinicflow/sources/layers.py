@@ -2,7 +2,7 @@
 
 Each table is Parquet at an explicit path ``<root>/<layer>/<name>`` and is
 registered in the session catalog as ``<layer>.<name>``. A save replaces the
-whole table (Spark's overwrite), so a rerun never accumulates rows, and the
+whole table, so a rerun never accumulates rows, and the
 registration is refreshed so readers see the new files. Reading back a saved
 table cuts the lineage: downstream models start from stored files instead of
 recomputing their inputs.
@@ -10,12 +10,13 @@ recomputing their inputs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.sources.files import list_entries
+from clinicflow.sources.files import list_entries, replace_folder
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -62,13 +63,18 @@ class Warehouse:
     def save(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace ``<layer>.<name>`` with ``df`` and return the stored table.
 
-        The registration is checked before anything is written. The schema is
-        known from ``df``, so reading back needs no inference.
+        The registration is checked before anything is written. The new files are
+        written beside the old table and change places with it in the end, so a
+        write that fails leaves the old table readable. Its files stay in a hidden
+        folder for readers that still use them, until the storage's retention removes
+        them. The schema is known from ``df``, so reading back needs no inference.
         """
         if self.catalog:
             self._replaceable(layer, name)
         path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        fresh = f"{self.root}/{layer}/.{name}-{uuid.uuid4().hex}"
+        df.write.parquet(fresh)
+        replace_folder(self.spark, fresh, path)
         if self.catalog:
             self.register(layer, name, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)

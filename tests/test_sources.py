@@ -100,3 +100,13 @@ def test_managed_table_of_the_same_name_is_not_replaced(spark, scratch):
         wh.save(spark.range(1), "gold", "kept_managed")
     assert spark.table("gold.kept_managed").count() == 3
     spark.sql("DROP TABLE gold.kept_managed")
+
+
+def test_failed_write_leaves_the_old_table(spark, scratch):
+    warehouse = Warehouse(spark, scratch, catalog=False)
+    warehouse.save(spark.range(5), "silver", "numbers")
+    with pytest.raises(Exception, match="no more"):
+        warehouse.save(spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("no more")))), "silver", "numbers")
+    assert warehouse.table("silver", "numbers").count() == 5
+    doubled = warehouse.save(warehouse.table("silver", "numbers").union(spark.range(5)), "silver", "numbers")
+    assert doubled.count() == 10 and warehouse.stored_tables("silver") == ["numbers"]
