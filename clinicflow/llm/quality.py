@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.ngram_join import ngram_jaccard_join
 from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import IS_SPACE, TextBlock, mix, text_blocks
@@ -17,6 +16,8 @@ from clinicflow.llm.text_blocks import IS_SPACE, TextBlock, mix, text_blocks
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+#: Tasks that the rows of one frequent line are dealt to.
+LINE_COPIES = 16
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 IN_WORD_CHAR = ~IS_SPACE & ((np.arange(256) & 0xC0) != 0x80)
@@ -84,34 +85,27 @@ def measure(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "host", "text", F.xxhash64("host", "text").alias("key")), run, schema)
 
 
-def repeated_lines(measured: DataFrame, docs: DataFrame, share: float, min_documents: int) -> DataFrame:
+def repeated_lines(measured: DataFrame, share: float, min_documents: int) -> DataFrame:
     """Lines to remove from each text: ``key``, ``removed`` (line numbers from 0), ``removed_words``.
 
-    Counts in how many different documents of its host each line stands. A line is
-    removed when that number is at least ``min_documents`` and more than ``share`` of
-    the host's documents. Copies count once, and so do near copies, which share
-    0.8 of their word pairs or are joined by such links: else every copy of a
-    document would lose its text. ``docs`` has the ``host`` and ``text`` of what was measured.
+    Counts in how many different documents of its host each line stands; equal texts
+    count once. A line is over the limit when that number is at least ``min_documents``
+    and more than ``share`` of the host's documents. It is removed everywhere but in the
+    host's first document with it (by doc_id), so of near copies one keeps its text.
     """
-    unique = measured.select("key", "host", "lines").dropDuplicates(["key"])
+    unique = measured.groupBy("key").agg(F.first("host").alias("host"), F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
     limits = unique.groupBy("host").agg(F.greatest(F.lit(min_documents - 1), F.count("*") * share).alias("limit"))
-    lines = unique.select("key", "host", F.posexplode("lines").alias("number", "at")).select("key", "host", "number", "at.*").filter("words > 0")
+    lines = unique.select("key", "host", "doc_id", F.posexplode("lines").alias("number", "at")).select("key", "host", "doc_id", "number", "at.*").filter("words > 0")
 
-    def over_limit(rows: DataFrame, document: str) -> DataFrame:
-        counts = rows.select("host", "line", document).distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-        same_host = counts["host"].eqNullSafe(limits["host"])
-        return counts.join(limits, same_host).filter("documents > limit").select(counts["host"].alias("at_host"), F.col("line").alias("at_line"))
-
-    def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return rows.join(chosen, rows["host"].eqNullSafe(chosen["at_host"]) & (rows["line"] == chosen["at_line"]), "left_semi")
-
-    frequent = stored(among(lines, over_limit(lines, "key")), "frequent-lines")
-    texts = docs.select(F.xxhash64("host", "text").alias("doc_id"), "text").join(frequent.select(F.col("key").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts = stored(texts.dropDuplicates(["doc_id"]), "texts-with-frequent-lines")
-    # A line over the limit has many copies to link through, so a single pair may be missed.
-    classes = ngram_jaccard_join(texts, n=2, recall=0.9).select(F.col("doc_id").alias("key"), "class_id")
-    boilerplate = among(frequent, over_limit(frequent.join(classes, "key"), "class_id"))
-    return boilerplate.groupBy("key").agg(F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words"))
+    once = F.count_distinct("key").alias("documents")
+    counts = lines.groupBy("host", "line").agg(once, F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
+    over = counts.join(limits, counts["host"].eqNullSafe(limits["host"])).filter("documents > limit")
+    # A common line of a large host stands in many rows, so each over-limit line is copied and its rows dealt out.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(LINE_COPIES - 1)))
+    over = over.select(counts["host"].alias("at_host"), F.col("line").alias("at_line"), F.col("first.key").alias("first_key"), copies.alias("copy"))
+    same = lines["host"].eqNullSafe(over["at_host"]) & (lines["line"] == over["at_line"]) & (F.pmod(lines["key"], F.lit(LINE_COPIES)) == over["copy"])
+    removed = lines.join(over, same).filter("key <> first_key")
+    return removed.groupBy("key").agg(F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words"))
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", share: float = 0.01, min_documents: int = 10, min_left: float = 0.2) -> DataFrame:
@@ -131,7 +125,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", share: float = 0.01,
     """
     docs = docs.withColumn("host", F.col(host))
     measured = stored(measure(docs), "measures")
-    removed = repeated_lines(measured, docs, share, min_documents)
+    removed = repeated_lines(measured, share, min_documents)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
     return (
