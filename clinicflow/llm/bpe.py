@@ -182,14 +182,14 @@ def split_words(block: TextBlock, tables: BpeTables) -> tuple[np.ndarray, np.nda
 
 
 class Encoder:
-    """Encodes blocks of texts and remembers the words that it has merged, by their 64-bit hash."""
+    """Encodes blocks of texts and remembers the words that it has merged, by their bytes."""
 
     def __init__(self, tables: BpeTables) -> None:
         self.tables = tables
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[int, int] = {}
+        self.numbers: dict[bytes, int] = {}
         self.ids = [np.empty(0, np.uint32)]
         self.ends = [np.zeros(1, np.int64)]
 
@@ -205,17 +205,15 @@ class Encoder:
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the block's texts end to end, and each text's number of ids."""
         starts, ends = split_words(block, self.tables)
-        hashes, first, which = np.unique(block.span_hashes(starts, ends), return_index=True, return_inverse=True)
+        words = block.spelled(starts, ends).dictionary_encode()
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
-        keys = hashes.tolist()
-        numbers = [self.numbers.get(key, -1) for key in keys]
-        new = [i for i, number in enumerate(numbers) if number < 0]
+        keys = words.dictionary.to_pylist()
+        new = [key for key in keys if key not in self.numbers]
         if new:
-            self._learn([block.data[a:b].tobytes() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
-            for i in new:
-                numbers[i] = self.numbers[keys[i]] = len(self.numbers)
-        numbers = np.array(numbers, np.int64)[which]
+            self._learn(new)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+        numbers = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))[words.indices.to_numpy()]
         lengths = self.ends[0][numbers + 1] - self.ends[0][numbers]
         total = np.concatenate(([0], np.cumsum(lengths)))
         return self.ids[0][spans(self.ends[0][numbers], lengths)], np.diff(total[np.searchsorted(starts, block.bounds)])

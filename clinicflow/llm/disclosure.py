@@ -73,7 +73,7 @@ def find_personal_data(block: TextBlock) -> list[tuple[int, int, int]]:
     runs = np.flatnonzero(digit & ~np.append(False, digit[:-1])).tolist()
     plus = np.flatnonzero(block.data == 43).tolist()
     found = [(0, *span) for span in _emails(data)]
-    found += [(1, a, b) for a, b in _matches(IP, data, runs) if all(len(p.lstrip(b"0")) < 4 and int(p) < 256 for p in data[a:b].split(b"."))]
+    found += [(1, a, b) for a, b in _matches(IP, data, runs) if all(len(p) < 4 and int(p or b"0") < 256 for p in (part.lstrip(b"0") for part in data[a:b].split(b".")))]
     for a, b in _matches(CARD, data, runs):
         digits = data[a:b].translate(None, NOT_DIGIT)
         if 16 <= len(digits) <= 19 and passes_luhn(digits):

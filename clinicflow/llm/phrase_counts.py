@@ -162,16 +162,6 @@ def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(steps == -1), np.cumsum(kinds == PIECE_END)[starts]
 
 
-def _spelled(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The spans' bytes as strings; spans must not overlap and be in order."""
-    edges = np.zeros(len(block.data) + 1, np.int8)
-    edges[starts] += 1
-    edges[ends] -= 1
-    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-    data = block.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
-    return pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
 def _runs(tables: Iterator[pa.Table], words: Numbers, langs: list[str]) -> Iterator[pa.RecordBatch]:
     """A subtree as one sorted run of spelled phrases."""
     spelled, names = words.strings(), pa.array(langs, pa.string())
@@ -208,7 +198,7 @@ def _count(batches: Iterator[pa.RecordBatch], k: int, frequent: PhraseFilter | N
             for j in range(k):
                 used[first + j] = True
             numbers = np.empty(len(starts), np.int32)
-            numbers[used] = words.encode(_spelled(block, starts[used], ends[used]))
+            numbers[used] = words.encode(block.spelled(starts[used], ends[used]))
             columns = {f"w{j}": numbers[first + j] for j in range(k)} | {"lang": lang[first], "n": np.ones(len(first), np.int64)}
             rows = pa.table(columns).group_by([f"w{j}" for j in range(k)] + ["lang"], use_threads=False).aggregate([("n", "sum")])
             trie.add(rows.rename_columns(list(columns)))

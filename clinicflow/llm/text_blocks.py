@@ -79,6 +79,15 @@ class TextBlock:
         _, down = _POWERS.upto(len(self.data) + 1)
         return mix((self._sums[ends] - self._sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
+    def spelled(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The spans' bytes as strings; the spans are in order and don't overlap."""
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[starts] += 1
+        edges[ends] -= 1
+        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+        data = self.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end bytes of the words: runs without ASCII white space."""

@@ -27,11 +27,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def url_patterns(url: Column) -> Column:
-    """All list patterns that cover a URL: its host, each parent domain, and host with each path prefix."""
+def url_patterns(url: Column, parts: int) -> Column:
+    """All list patterns of up to ``parts`` parts that cover a URL.
+
+    These are its host, each parent domain, and the host with each path prefix. The
+    host's labels and the steps of the path are counted apart.
+    """
     host = F.lower(F.regexp_extract(url, URL, 1))
     labels = F.split(host, r"\.")
-    steps = F.filter(F.split(F.lower(F.regexp_extract(url, URL, 2)), "/"), lambda s: s != "")
+    labels = F.slice(labels, F.greatest(F.lit(1), F.size(labels) - parts + 1), parts)
+    steps = F.slice(F.filter(F.split(F.lower(F.regexp_extract(url, URL, 2)), "/"), lambda s: s != ""), 1, parts)
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     prefixes = F.transform(steps, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(1), i + 1), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, prefixes))).otherwise(F.array().cast("array<string>"))
@@ -49,11 +54,13 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     condition on the interval, so a host with a large share of the captures is an
     ordinary skewed join key that Spark can split.
     """
+    intervals = validity_intervals(entries)
+    longest = intervals.agg(F.max(F.greatest(F.size(F.split("pattern", r"\.")), F.size(F.split("pattern", "/"))))).first()[0]
     asked = captures.select("url", "fetched_at").distinct()
-    spread = asked.select("url", "fetched_at", F.explode(url_patterns(F.col("url"))).alias("pattern"))
+    spread = asked.select("url", "fetched_at", F.explode(url_patterns(F.col("url"), longest or 1)).alias("pattern"))
     valid = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     hits = (
-        spread.join(validity_intervals(entries), "pattern")
+        spread.join(intervals, "pattern")
         .filter(valid)
         .groupBy(F.col("url").alias("hit_url"), F.col("fetched_at").alias("hit_at"))
         .agg(F.sort_array(F.collect_set("list")).alias("hit_lists"))

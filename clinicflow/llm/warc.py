@@ -71,6 +71,11 @@ def record_bytes(record: dict) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark names it, and the path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     name: str
@@ -83,7 +88,7 @@ class _ArchiveWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _storage(self.path)
         store.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -93,13 +98,13 @@ class _ArchiveWriter(DataSourceArrowWriter):
         return _Written(name)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _storage(self.path)
         store.create_dir(root, recursive=True)
         with store.open_output_stream(f"{root}/{FILE_LIST}") as out:
             out.write(json.dumps([m.name for m in messages if m]).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _storage(self.path)
         for message in messages:
             if message:
                 store.delete_file(f"{root}/{message.name}")
@@ -165,7 +170,7 @@ class _ArchiveReader(DataSourceReader):
             self.wanted[column] = self.wanted.get(column, values) & values
 
     def partitions(self) -> Sequence[InputPartition]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _storage(self.path)
         if store.get_file_info(f"{root}/{FILE_LIST}").is_file:
             with store.open_input_stream(f"{root}/{FILE_LIST}") as listed:
                 names = json.loads(listed.read())
@@ -177,7 +182,7 @@ class _ArchiveReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         if partition.value is None:
             return
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _storage(self.path)
         with store.open_input_stream(f"{root}/{partition.value}", compression=None) as file:
             stream = gzip.GzipFile(fileobj=file) if partition.value.endswith(".gz") else file
             yield from read_records(io.BufferedReader(stream, 1 << 18), self.wanted, self.payload)

@@ -19,7 +19,10 @@ def strange_texts():
 
 @pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no vocabulary")
 def test_ids_and_decoded_texts_equal_the_tokenizer_library(spark):
-    docs = corpus.documents(spark, [(1000 + i, t, None) for i, t in enumerate(strange_texts())])
+    # Words whose letters alternate so that sums over powers of any base are equal modulo 2**64.
+    parity = [bin(i).count("1") % 2 for i in range(4096)]
+    words = ["".join("ab"[p ^ flip] for p in parity) for flip in (0, 1)]
+    docs = corpus.documents(spark, [(1000 + i, t, None) for i, t in enumerate([*strange_texts(), *words, " ".join(words)])])
     library = Tokenizer.from_file(PATH)
     expected = sorted((r.doc_id or -1, library.encode(r.text or "", add_special_tokens=False).ids, r.text or "") for r in docs.collect())
     decoded = decode_texts(encode_texts(docs, PATH), PATH).collect()

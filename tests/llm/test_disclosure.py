@@ -19,13 +19,14 @@ STRANGE = [
     "card 4111 1111 1111 1111 or 4111-1111-1111-1112 or 41111111111111111111111",
     "call +1 (555) 010-9999 or +12 or +49 30 1234567 8 9 0 1 2 3",
     "9" * 5000 + "@" + "a" * 5000,
+    "0" * 5000 + "1.2.3.4 and 1." + "0" * 5000 + ".2.3",
 ]
 
 
 def valid(kind, match):
     digits = re.sub(r"\D", "", match)
     if kind == "ip":
-        return all(int(p) < 256 for p in match.split("."))
+        return all(int(p.lstrip("0")[:4] or 0) < 256 for p in match.split("."))
     if kind == "card":
         doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
         return 16 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0
