@@ -31,6 +31,7 @@ TIMESTAMP_RE = r"^\d{4}[-/]\d{1,2}[-/]\d{1,2}([ T]\d{1,2}:\d{2}:\d{2}(\.\d{1,9})
 # optional exponent, surrounding ASCII spaces allowed.
 DECIMAL_RE = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *$"
 # Special double values that parse as numbers.
+PLAIN_DECIMAL_RE = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *$"
 SPECIAL_DOUBLE_RE = r"(?i)^ *[+-]?(nan|inf|infinity) *$"
 
 
@@ -63,9 +64,9 @@ def parse_double(c: Column | str) -> Column:
 
 
 def parse_price(c: Column | str) -> Column:
-    """``decimal(10,2)`` from plain decimal text ('85', '85.0', '85.00'); '$85.0' gives NULL."""
+    """``decimal(10,2)`` from plain decimal text ('85', '85.0', '85.00'); '$85.0' and '1e2' give NULL."""
     raw = _col(c)
-    return F.when(raw.rlike(DECIMAL_RE), raw.try_cast("decimal(10,2)"))
+    return F.when(raw.rlike(PLAIN_DECIMAL_RE), raw.try_cast("decimal(10,2)"))
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -26,6 +26,8 @@ RESULTS = [
     ("L1", "P1", "TSH", "5.0", "mIU/L", "2024-01-05 10:00:00"),
     ("L2", "P2", "TSH", "1.0", "mIU/L", "2024-01-05 10:00:00"),
     ("L3", "P1", "TSH", "2.0", "mIU/L", "2024-01-05 10:00:00"),
+    ("L4", "P8", "TSH", "0.2", "mIU/L", "2024-02-05 10:00:00"),
+    ("L5", "P1", "TSH", "N/A", "mIU/L", "2024-02-05 10:00:00"),
 ]
 RANGES = [("TSH", "mIU/L", "0.5", "4.0")]
 
@@ -48,7 +50,7 @@ EXPECTED = {
     "revenue_growth": [("2024-01-01", Decimal("100.00"), None, None), ("2024-02-01", Decimal("150.00"), Decimal("100.00"), 50.0)],
     "top_patients_by_state": [("CA", "P2", Decimal("150.00"), 1), ("CA", "P1", Decimal("100.00"), 2), ("NY", "P3", Decimal("0.00"), 1)],
     "abnormal_by_test_and_age": [("TSH", "30-44", 2, 50.0), ("TSH", "60+", 1, 0.0)],
-    "abnormal_by_test": [("TSH", 3, 33.3)],
+    "abnormal_by_test": [("TSH", 4, 50.0)],
     "provider_no_show_rate": [("Dr. A", 3, 33.3), ("Dr. B", 1, 0.0)],
     "monthly_trend": [("2024-01-01", 2, 100.0), ("2024-02-01", 2, 150.0)],
     "age_group_profile": [("18-29", 1, 0.0, 0.0), ("30-44", 1, 2.0, 100.0), ("60+", 1, 2.0, 150.0)],
@@ -56,6 +58,15 @@ EXPECTED = {
     "best_month": [("February 2024",)],
     "overall_no_show_rate": [(25.0,)],
     "agg_monthly_appointments": [("2024-01-01", 2, 1, 0, 1, 50.0, Decimal("100.00"), 2), ("2024-02-01", 2, 1, 1, 0, 0.0, Decimal("150.00"), 2)],
+    "stg_lab_results": [
+        ("L1", "P1", "TSH", 5.0, "mIU/L", "2024-01-05 10:00:00", 0.5, 4.0, "high"),
+        ("L2", "P2", "TSH", 1.0, "mIU/L", "2024-01-05 10:00:00", 0.5, 4.0, "normal"),
+        ("L3", "P1", "TSH", 2.0, "mIU/L", "2024-01-05 10:00:00", 0.5, 4.0, "normal"),
+        ("L4", "P8", "TSH", 0.2, "mIU/L", "2024-02-05 10:00:00", 0.5, 4.0, "low"),
+    ],
+    "agg_lab_results_by_test": [("TSH", "mIU/L", "2024-01-01", 3, 2.67, 0, 1, 33.3), ("TSH", "mIU/L", "2024-02-01", 1, 0.2, 1, 0, 100.0)],
+    "lab_results_unknown_patient": [("L4", "P8")],
+    "cleaning_audit": [("patients", 3, 3, 0, 0.0), ("appointments", 6, 4, 2, 33.3), ("lab_results", 5, 4, 1, 20.0)],
     "patient_lab_summary": [("P1", "30-44", 2, 1, 50.0, "2024-01-05 10:00:00"), ("P2", "60+", 1, 0, 0.0, "2024-01-05 10:00:00")],
 }
 
