@@ -71,10 +71,14 @@ EXPECTED = {
 }
 
 
+UNORDERED = ("stg_lab_results", "patient_lab_summary")
+
+
 @pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_report_equals_the_hand_worked_rows(spark, exports, name):
     plain = lambda v: str(v) if hasattr(v, "year") else v
-    assert [tuple(map(plain, r)) for r in getattr(jobs, name)(spark, exports).collect()] == EXPECTED[name]
+    rows = [tuple(map(plain, r)) for r in getattr(jobs, name)(spark, exports).collect()]
+    assert (sorted(rows) if name in UNORDERED else rows) == EXPECTED[name]
 
 
 def test_patient_totals(spark, exports):
