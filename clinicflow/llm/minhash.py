@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.components import connected_components
 from clinicflow.llm.python_tasks import map_batches
-from clinicflow.llm.storage import stored
+from clinicflow.llm.storage import settings, stored
 from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
 
 #: Sets of a group that are compared within one task; larger groups are compared block by block.
 BLOCK_SETS = 1024
 
+#: Lets Spark filter the texts by a Bloom filter of the wanted keys before it shuffles them to
+#: be joined. Spark builds one only for a side with a selective condition; it takes 4 MB.
+FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "33554432",
+}
+
 #: Makes, for the items of a block, their hashed elements, each item's bounds within
 #: these, and the text that each item belongs to.
 Elements = Callable[[TextBlock], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -141,7 +151,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
     )
     pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))
     placed = (
-        texts.join(members, "row_key")
+        texts.join(members.filter("n_blocks > 0"), "row_key")
         .select("component", "set_id", "copies", "own", "n_blocks", item_text.alias("text"))
         .select("component", "set_id", "copies", "own", "text", F.inline(pairs))
     )
@@ -166,7 +176,8 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
 
     unit = ["component", "low", "high"]
     together = placed.repartition(*unit).sortWithinPartitions(*unit)
-    found = stored(map_batches(together, compare, "set_id binary, lead binary, n_linked long"), "links")
+    with settings(texts.sparkSession, FILTER_BEFORE_SHUFFLE):
+        found = stored(map_batches(together, compare, "set_id binary, lead binary, n_linked long"), "links")
     classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("lead").alias("b")))
     return (
         found.groupBy("set_id")
