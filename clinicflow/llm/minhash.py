@@ -8,6 +8,7 @@ never multiply the work; what remains are pairs of different sets.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -20,7 +21,7 @@ from clinicflow.llm.python_tasks import map_batches
 from clinicflow.llm.storage import settings, stored
 from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
 
-#: Sets of a group that are compared within one task; larger groups are compared block by block.
+#: Sets of a candidate group that are compared within one task; larger groups are compared block by block.
 BLOCK_SETS = 1024
 
 #: Lets Spark filter the texts by a Bloom filter of the wanted keys before it shuffles them to
@@ -125,35 +126,50 @@ def distinct_sets(signed: DataFrame) -> DataFrame:
     )
 
 
+def candidate_groups(sets: DataFrame) -> DataFrame:
+    """The groups of sets that share a band: (``short_id``, ``groups``), without sets that share none.
+
+    ``groups`` lists each group's ``key`` in ascending order and its ``n_blocks``, the
+    blocks of ``BLOCK_SETS`` sets to compare. Near copies mostly share many bands with
+    the same sets. Such equal groups count as one, which all their members tell from the
+    groups' sizes and combined ids. The bands are shuffled once, to be counted and joined.
+    """
+    buckets = sets.select("short_id", F.explode("bands").alias("key")).repartition("key")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("short_id").alias("ids")).filter("n > 1")
+    return (
+        buckets.join(shared, "key")
+        .groupBy("short_id", "n", "ids")
+        .agg(F.min("key").alias("key"))
+        .groupBy("short_id")
+        .agg(F.sort_array(F.collect_list(F.struct("key", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("n_blocks")))).alias("groups"))
+    )
+
+
 def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: Elements, threshold: float) -> DataFrame:
     """Find all links between different sets: (``set_id``, ``class_set``, ``n_linked``).
 
     ``sets`` comes from ``distinct_sets``; ``item_text`` takes an item's text from
     its row of ``texts``, which has ``row_key`` and ``text``.
 
-    Sets that share a band form candidate groups. Within a group every pair is
-    compared on the full sets, so a group also finds links whose ends share no
-    band. ``n_linked`` counts the copies of the linked sets, and ``class_set``
-    is one set_id per group of sets joined by links. Pairs are never listed: a
-    task compares ``BLOCK_SETS`` sets with as many others and returns one row per set.
+    Sets that share a band form a candidate group, in which every pair is
+    compared on the full sets. So whether a link is found depends on its two ends
+    alone. A pair that shares several groups counts in the first of them.
+    ``n_linked`` counts the copies of the linked sets, and ``class_set`` is one
+    set_id per component of sets joined by links. Pairs are never listed: a task
+    compares ``BLOCK_SETS`` sets with as many others and returns one row per set.
     Sets without a link are absent.
     """
-    buckets = sets.select("short_id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("short_id").alias("lead"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    near = buckets.join(shared, "key").filter("short_id <> lead").select(F.col("short_id").alias("a"), F.col("lead").alias("b"))
-    groups = connected_components(near).withColumnRenamed("id", "short_id")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n_blocks"))
-    members = stored(
-        groups.join(blocks, "component")
-        .withColumn("own", F.pmod(F.xxhash64("short_id"), "n_blocks").cast("int"))
-        .join(sets.select("short_id", "set_id", "copies", "row_key", "item"), "short_id"),
-        "members",
-    )
+    groups = candidate_groups(sets)
+    members = stored(groups.join(sets.select("short_id", "set_id", "copies", "row_key", "item"), "short_id"), "members")
+    own = F.pmod(F.xxhash64("short_id"), "n_blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda k: F.struct(F.least("own", k).alias("low"), F.greatest("own", k).alias("high")))
     placed = (
-        texts.join(members.filter("n_blocks > 0"), "row_key")
-        .select("component", "set_id", "copies", "own", "n_blocks", item_text.alias("text"))
-        .select("component", "set_id", "copies", "own", "text", F.inline(pairs))
+        texts.join(members.filter(F.size("groups") > 0), "row_key")
+        .select("short_id", "set_id", "copies", "groups", item_text.alias("text"))
+        .select("short_id", "set_id", "copies", "groups", "text", F.inline("groups"))
+        .withColumn("earlier", F.filter("groups.key", lambda key: key < F.col("key")))
+        .withColumn("own", own)
+        .select("key", "set_id", "copies", "own", "earlier", "text", F.inline(pairs))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +180,8 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
             for block in text_blocks(batch.column("text")):
                 hashes, bounds, _ = elements(block)
                 sets += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            keys = zip(*(batch.column(c).to_pylist() for c in ("component", "low", "high")), strict=True)
-            values = zip(*(batch.column(c).to_pylist() for c in ("set_id", "copies", "own")), sets, strict=True)
+            keys = zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high")), strict=True)
+            values = zip(*(batch.column(c).to_pylist() for c in ("set_id", "copies", "own", "earlier")), sets, strict=True)
             for key, value in zip(keys, values, strict=True):
                 if key != group:
                     rows += _links_within(members, group, threshold)
@@ -174,7 +190,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
             yield _link_rows(rows)
         yield _link_rows(_links_within(members, group, threshold))
 
-    unit = ["component", "low", "high"]
+    unit = ["key", "low", "high"]
     together = placed.repartition(*unit).sortWithinPartitions(*unit)
     with settings(texts.sparkSession, FILTER_BEFORE_SHUFFLE):
         found = stored(map_batches(together, compare, "set_id binary, lead binary, n_linked long"), "links")
@@ -189,15 +205,23 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
 def _links_within(members: dict[bytes, tuple], group: tuple | None, threshold: float) -> list[tuple]:
     """For each linked set of a group: its id, the least set it is joined with, and its linked copies.
 
-    Of two different blocks, only links from one to the other count here.
+    Of two different blocks, only links from one to the other count here. Links
+    between sets that meet in an earlier group count there.
     """
     if len(members) < 2:
         return []
-    ids, copies, own, sets = zip(*members.values(), strict=True)
+    ids, copies, own, earlier, sets = zip(*members.values(), strict=True)
     links = similar(sets, threshold)
     if group[1] != group[2]:
         side = np.array(own)
         links &= side[:, None] != side[None, :]
+    met = defaultdict(list)
+    for place, keys in enumerate(earlier):
+        for key in keys:
+            met[key].append(place)
+    for places in met.values():
+        if len(places) > 1:
+            links[np.ix_(places, places)] = False
     if not links.any():
         return []
     linked = links @ np.array(copies, np.int64)

@@ -1,3 +1,6 @@
+import random
+from itertools import combinations
+
 from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines, without_repeated_lines
 from tests.llm import corpus
 
@@ -27,3 +30,32 @@ def test_one_changed_character_in_an_ordinary_line_is_a_small_change(spark):
 def test_lines_shorter_than_a_shingle_are_found_when_equal(spark):
     docs = spark.createDataFrame([(1, "Of.\n\né"), (2, " Of. \n\nOn."), (3, "é\nOf"), (4, "")], "doc_id long, text string")
     assert {r.doc_id: (r.removed_lines, r.kept_in) for r in repeated_fuzzy_lines(docs).collect()} == {1: ([], []), 2: ([0], [1]), 3: ([0], [1]), 4: ([], [])}
+
+
+def test_links_are_those_of_all_pairs(spark):
+    """Random lines in families of ever more changed copies, against a comparison of all pairs."""
+    dice = random.Random(5)
+    lines = []
+    for _ in range(60):
+        line = "".join(dice.choices("abcdefghij ", k=dice.randint(40, 200))).strip()
+        for _ in range(8):
+            lines.append(line)
+            at = dice.randrange(len(line))
+            line = (line[:at] + dice.choice("xyz") + line[at + 1 :]).strip()
+    runs = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    parent = list(range(len(lines)))
+
+    def top(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for a, b in combinations(range(len(lines)), 2):
+        if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+            low, high = sorted((top(a), top(b)))
+            parent[high] = low
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in repeated_fuzzy_lines(docs).collect() if r.n_removed}
+    wanted = {i for i in range(len(lines)) if top(i) != i}
+    assert len(wanted) > 200 and removed <= wanted
+    assert len(removed) >= 0.97 * len(wanted)
