@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,14 @@ from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
 #: Sets of a candidate group that are compared within one task; larger groups are compared block by block.
 BLOCK_SETS = 1024
 
+#: Groups of up to so many sets are compared pair by pair, many groups at once.
+SMALL_GROUP = 4
+
+#: Sets whose elements are sorted together, told apart by the upper 8 bits.
+SORTED_TOGETHER = 256
+TAG_SHIFT = np.uint64(56)
+ELEMENT_BITS = np.uint64(2**56 - 1)
+
 #: Lets Spark filter the texts by a Bloom filter of the wanted keys before it shuffles them to
 #: be joined. Spark builds one only for a side with a selective condition; it takes 4 MB.
 FILTER_BEFORE_SHUFFLE = {
@@ -175,20 +184,20 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, members = None, {}
         for batch in batches:
-            rows: list[tuple] = []
+            ended = []
             sets = []
             for block in text_blocks(batch.column("text")):
                 hashes, bounds, _ = elements(block)
-                sets += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                sets += distinct_elements(hashes, bounds)
             keys = zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high")), strict=True)
             values = zip(*(batch.column(c).to_pylist() for c in ("set_id", "copies", "own", "earlier")), sets, strict=True)
             for key, value in zip(keys, values, strict=True):
                 if key != group:
-                    rows += _links_within(members, group, threshold)
+                    ended.append((group, members))
                     group, members = key, {}
                 members.setdefault(value[0], value)
-            yield _link_rows(rows)
-        yield _link_rows(_links_within(members, group, threshold))
+            yield _link_rows(_links_of_groups(ended, threshold))
+        yield _link_rows(_links_of_groups([(group, members)], threshold))
 
     unit = ["key", "low", "high"]
     together = placed.repartition(*unit).sortWithinPartitions(*unit)
@@ -202,14 +211,67 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
     )
 
 
+def distinct_elements(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The different elements of each set, sorted, as the upper 56 bits of their hashes."""
+    sets = []
+    for first in range(0, len(bounds) - 1, SORTED_TOGETHER):
+        cuts = bounds[first : first + SORTED_TOGETHER + 1]
+        tags = np.arange(len(cuts) - 1, dtype=np.uint64) << TAG_SHIFT
+        keys = np.unique(np.repeat(tags, np.diff(cuts)) | hashes[cuts[0] : cuts[-1]] >> np.uint64(8))
+        sets += np.split(keys & ELEMENT_BITS, np.searchsorted(keys, tags[1:]))
+    return sets
+
+
+def shared_elements(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements the sets at ``left`` have in common with those at ``right``, pair by pair."""
+    counts = []
+    for first in range(0, len(left), SORTED_TOGETHER):
+        ends = np.stack((left[first : first + SORTED_TOGETHER], right[first : first + SORTED_TOGETHER]), 1)
+        tags = np.repeat(np.arange(len(ends), dtype=np.uint64) << TAG_SHIFT, 2)
+        both = [sets[k] for k in ends.ravel()]
+        keys = np.sort(np.concatenate(both) | np.repeat(tags, [len(s) for s in both]))
+        twice = keys[1:][keys[1:] == keys[:-1]] >> TAG_SHIFT
+        counts.append(np.bincount(twice.astype(np.int64), minlength=len(ends)))
+    return np.concatenate(counts) if counts else np.empty(0, np.int64)
+
+
+def _links_of_groups(groups: list[tuple], threshold: float) -> list[tuple]:
+    """The rows of ``_links_within`` for many groups; the pairs of small groups are compared together."""
+    rows, members, pairs = [], [], []
+    for group, found in groups:
+        if len(found) > SMALL_GROUP:
+            rows += _links_within(found, group, threshold)
+            continue
+        start = len(members)
+        members += found.values()
+        for a, b in combinations(range(start, len(members)), 2):
+            across = group[1] == group[2] or members[a][2] != members[b][2]
+            if across and not set(members[a][3]).intersection(members[b][3]):
+                pairs.append((a, b))
+    if not pairs:
+        return rows
+    left, right = np.array(pairs).T
+    sets = [member[4] for member in members]
+    sizes = np.array([len(s) for s in sets])
+    shared = shared_elements(sets, left, right)
+    near = shared >= threshold * (sizes[left] + sizes[right] - shared) - 1e-9
+    lead, linked = list(range(len(members))), [0] * len(members)
+    for a, b in zip(left[near].tolist(), right[near].tolist(), strict=True):
+        linked[a] += members[b][1]
+        linked[b] += members[a][1]
+        low, high = sorted((lead[a], lead[b]))
+        if low != high:
+            for k in range(low, min(low + SMALL_GROUP, len(lead))):
+                lead[k] = low if lead[k] == high else lead[k]
+    return rows + [(members[k][0], members[lead[k]][0], n) for k, n in enumerate(linked) if n]
+
+
 def _links_within(members: dict[bytes, tuple], group: tuple | None, threshold: float) -> list[tuple]:
     """For each linked set of a group: its id, the least set it is joined with, and its linked copies.
 
     Of two different blocks, only links from one to the other count here. Links
     between sets that meet in an earlier group count there.
     """
-    if len(members) < 2:
-        return []
     ids, copies, own, earlier, sets = zip(*members.values(), strict=True)
     links = similar(sets, threshold)
     if group[1] != group[2]:
@@ -239,9 +301,6 @@ def similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """Which of the sorted sets have a Jaccard similarity of ``threshold`` or more; no set with itself."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    if n == 2:
-        shared = len(np.intersect1d(*sets, assume_unique=True))
-        return np.array([[False, True], [True, False]]) & bool(shared >= threshold * (sizes.sum() - shared) - 1e-9)
     owner = np.repeat(np.arange(n), sizes)
     elements = np.concatenate(sets) if n else np.empty(0, np.uint64)
     order = np.argsort(elements, kind="stable")
