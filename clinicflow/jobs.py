@@ -19,13 +19,16 @@ Parameters shared by the jobs:
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import checks, gold, identity, profiles, quarantine, refresh, reports, reviews, silver
+from clinicflow.plans import (
+    checks, episodes, gold, identity, profiles, quarantine, refresh, reports, research, reviews, scheduling, silver,
+)
 from clinicflow.session import default_warehouse, ensure_checkpoint_dir
 from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.files import delete_folder
@@ -467,3 +470,34 @@ def cleaning_quarantine(spark: SparkSession, source_dir: str, warehouse=None) ->
     store = Warehouse(spark, warehouse or default_warehouse(spark, source_dir), catalog=False)
     ex = ClinicExports(spark, source_dir)
     return quarantine.quarantine(store, *[ex.raw(name) for name in ("patients", "appointments", "lab_results")])
+
+
+def double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits for which the clinician is already booked, with the number of visits they collide with."""
+    return scheduling.double_bookings(ClinicExports(spark, source_dir).stg_appointments)
+
+
+def no_show_risk(spark: SparkSession, source_dir: str, split=scheduling.DEFAULT_SPLIT) -> DataFrame:
+    """Estimated probability that each booking from ``split`` on will be missed."""
+    return scheduling.no_show_risk(ClinicExports(spark, source_dir).stg_appointments, split)
+
+
+def care_episodes(spark: SparkSession, source_dir: str, gap_days=30) -> DataFrame:
+    """Each patient's completed visits and lab results in episodes, with their length and revenue."""
+    ex = ClinicExports(spark, source_dir)
+    return episodes.care_episodes(ex.stg_appointments, ex.stg_lab_results, ex.patient_keys, gap_days)
+
+
+def research_extract(
+    spark: SparkSession, source_dir: str, secret=None, as_of=gold.DEFAULT_AS_OF, k=11, warehouse=None
+) -> DataFrame:
+    """Lab results without identities, stored as ``extracts/lab_results``.
+
+    Without a ``secret`` a random one is used and forgotten, so nobody can trace
+    the codes and the next extract has others.
+    """
+    ex = ClinicExports(spark, source_dir)
+    heavy = silver.heavy_patients(ex.raw("lab_results"))
+    extract = research.research_extract(ex.stg_lab_results, ex.stg_patients, secret or secrets.token_hex(32), as_of, k, heavy)
+    store = Warehouse(spark, warehouse or default_warehouse(spark, source_dir), catalog=False)
+    return store.save(extract, "extracts", "lab_results")

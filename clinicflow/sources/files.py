@@ -26,6 +26,12 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]
     return sorted(entries)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     """Delete ``folder`` with all it holds; only for folders that the caller has just made."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

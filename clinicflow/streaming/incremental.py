@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from clinicflow.operators.dedup import dedup_latest
 from clinicflow.operators.joins import drop_orphans
 from clinicflow.plans.silver import STG_APPOINTMENTS_COLUMNS, clean_appointments
-from clinicflow.sources.files import list_entries
+from clinicflow.sources.files import exists, list_entries
 from clinicflow.sources.layers import Warehouse
 from clinicflow.streaming.common import read_batches, read_feed, write_batch
 
@@ -62,13 +62,16 @@ def _latest_copies(rows: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot under ``snapshot_dir`` and the last batch it covers."""
+    """The newest compacted snapshot under ``snapshot_dir`` and the last batch it covers.
+
+    A snapshot whose write did not finish has no ``_SUCCESS`` file and does not count.
+    """
     if not snapshot_dir:
         return None, -1
     covered = [
         int(name.split("=", 1)[1])
-        for name, _, is_dir in list_entries(spark, snapshot_dir)
-        if is_dir and name.startswith("upto=")
+        for name, path, is_dir in list_entries(spark, snapshot_dir)
+        if is_dir and name.startswith("upto=") and exists(spark, f"{path}/_SUCCESS")
     ]
     if not covered:
         return None, -1

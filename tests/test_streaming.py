@@ -98,6 +98,8 @@ def test_incremental_merge_latest_load_wins(spark, scratch):
     run_until_caught_up(start_appointments_merge_stream(spark, feed, ckpt, changes, schema=schema))
     assert current_appointments(spark, changes, known).count() == 1
     snapshots = os.path.join(scratch, "snapshots")
+    os.makedirs(os.path.join(snapshots, "upto=1"))  # left by a compaction that stopped midway
+    assert current_appointments(spark, changes, known, snapshots).count() == 1
     assert compact_changes(spark, changes, snapshots) == 1
     assert compact_changes(spark, changes, snapshots) == 1
     third = [("A3", "P1", "2024-01-03 10:00:00", "no_show", "10"), ("A2", "P2", "2024-01-02 10:00:00", "completed", "12")]
