@@ -29,6 +29,7 @@ from clinicflow.functions.text import (
 )
 from clinicflow.operators.dedup import dedup_latest
 from clinicflow.operators.joins import drop_orphans, heavy_keys, lookup_join
+from clinicflow.operators.key_filter import missing_keys, repeated_keys, split_rows
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME, with_load_time
 
 STG_PATIENTS_COLUMNS = (
@@ -69,8 +70,10 @@ def clean_patients(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME, keep
 
 def stg_patients(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> DataFrame:
     """One cleaned row per trimmed patient_id, the most recently loaded copy winning."""
-    cleaned = clean_patients(raw, load_time)
-    return dedup_latest(cleaned, ["patient_id"], [F.col("_ingested_at").desc()])
+    key = clean_trim("patient_id")
+    copies, single = split_rows(raw, (key, repeated_keys(raw, key)))
+    latest = dedup_latest(clean_patients(copies, load_time), ["patient_id"], [F.col("_ingested_at").desc()])
+    return latest.unionByName(clean_patients(single, load_time))
 
 
 def patient_keys(raw: DataFrame) -> DataFrame:
@@ -101,8 +104,13 @@ def clean_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME,
 
 def unique_appointments(raw: DataFrame, load_time: LoadTime = DEFAULT_LOAD_TIME) -> DataFrame:
     """One cleaned row per trimmed appointment_id, whoever its patient is."""
-    cleaned = clean_appointments(raw, load_time)
-    return dedup_latest(cleaned, ["appointment_id"], [F.col("_ingested_at").desc()])
+    key = clean_trim("appointment_id")
+    copies, single = split_rows(raw, (key, repeated_keys(raw, key)))
+    return _latest_appointments(copies, load_time).unionByName(clean_appointments(single, load_time))
+
+
+def _latest_appointments(raw: DataFrame, load_time: LoadTime) -> DataFrame:
+    return dedup_latest(clean_appointments(raw, load_time), ["appointment_id"], [F.col("_ingested_at").desc()])
 
 
 def heavy_patients(raw: DataFrame) -> list[str]:
@@ -117,10 +125,15 @@ def stg_appointments(
 
     ``patients`` holds the known ``patient_id`` values (``stg_patients`` or
     ``patient_keys``); ``heavy`` names the ``heavy_patients``. Deduplication comes first and the orphan filter second, so when the
-    surviving copy points at an unknown patient the appointment is dropped.
+    surviving copy points at an unknown patient the appointment is dropped. Rows with an
+    ID of their own and a known patient need neither and are only cleaned.
     """
-    appointments = unique_appointments(raw, load_time)
-    return drop_orphans(appointments, patients, "patient_id", heavy).select(*STG_APPOINTMENTS_COLUMNS)
+    key, patient = clean_trim("appointment_id"), clean_trim("patient_id")
+    unclear, clear = split_rows(
+        raw, (key, repeated_keys(raw, key)), (patient, missing_keys(raw, patient, patients, "patient_id"))
+    )
+    known = drop_orphans(_latest_appointments(unclear, load_time), patients, "patient_id", heavy)
+    return known.unionByName(clean_appointments(clear, load_time)).select(*STG_APPOINTMENTS_COLUMNS)
 
 
 def lab_ranges(raw_ranges: DataFrame) -> DataFrame:
