@@ -11,6 +11,7 @@ from clinicflow.functions.parse import parse_double
 from clinicflow.functions.text import clean_trim
 from clinicflow.operators.dedup import latest_first, mark_latest
 from clinicflow.operators.joins import spread_heavy_keys
+from clinicflow.operators.key_filter import missing_keys, repeated_keys, split_rows
 from clinicflow.plans import silver
 from clinicflow.sources.layers import Warehouse
 
@@ -31,7 +32,9 @@ def _dropped(rows: DataFrame, row_id: Column, reason: Column, offending: Column)
 
 def dropped_patients(raw: DataFrame) -> DataFrame:
     """Every copy of a patient ID but the one that ``stg_patients`` keeps."""
-    cleaned = silver.clean_patients(_packed(raw), keep=["_raw"])
+    key = clean_trim("patient_id")
+    copies, _ = split_rows(raw, (key, repeated_keys(raw, key)))
+    cleaned = silver.clean_patients(_packed(copies), keep=["_raw"])
     order = latest_first([c for c in cleaned.columns if c != "_raw"], ["patient_id"], [F.col("_ingested_at").desc()])
     marked = mark_latest(cleaned, ["patient_id"], order)
     return _dropped(marked, F.col("patient_id"), F.when(~F.col("_latest"), DUPLICATE), F.lit(None).cast("string"))
@@ -39,7 +42,11 @@ def dropped_patients(raw: DataFrame) -> DataFrame:
 
 def dropped_appointments(raw: DataFrame, patients: DataFrame) -> DataFrame:
     """Every copy of an appointment ID but the latest, and the latest if its patient is unknown."""
-    cleaned = silver.clean_appointments(_packed(raw), keep=["_raw"])
+    key, patient = clean_trim("appointment_id"), clean_trim("patient_id")
+    unclear, _ = split_rows(
+        raw, (key, repeated_keys(raw, key)), (patient, missing_keys(raw, patient, patients, "patient_id"))
+    )
+    cleaned = silver.clean_appointments(_packed(unclear), keep=["_raw"])
     order = latest_first([c for c in cleaned.columns if c != "_raw"], ["appointment_id"], [F.col("_ingested_at").desc()])
     marked = mark_latest(cleaned, ["appointment_id"], order).select("_raw", "appointment_id", "patient_id", "_latest")
     known = patients.select("patient_id").distinct()
