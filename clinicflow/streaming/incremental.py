@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from clinicflow.operators.dedup import dedup_latest
 from clinicflow.operators.joins import drop_orphans
+from clinicflow.operators.key_filter import missing_keys, repeated_keys, split_rows
 from clinicflow.plans.silver import STG_APPOINTMENTS_COLUMNS, clean_appointments
 from clinicflow.sources.files import exists, list_entries
 from clinicflow.sources.layers import Warehouse
@@ -79,14 +80,20 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[Data
     return spark.read.parquet(f"{snapshot_dir.rstrip('/')}/upto={upto}"), upto
 
 
+def _stored_copies(spark: SparkSession, changes_dir: str, snapshot_dir: str | None) -> DataFrame:
+    """All copies in the newest snapshot and the later change sets."""
+    snapshot, upto = latest_snapshot(spark, snapshot_dir)
+    changes = read_batches(spark, changes_dir).filter(F.col("batch_id") > upto)
+    return changes if snapshot is None else snapshot.unionByName(changes)
+
+
 def merged_changes(
     spark: SparkSession, changes_dir: str, snapshot_dir: str | None = None
 ) -> DataFrame:
     """The latest load of every appointment ID: newest snapshot plus later change sets."""
-    snapshot, upto = latest_snapshot(spark, snapshot_dir)
-    changes = read_batches(spark, changes_dir).filter(F.col("batch_id") > upto)
-    rows = changes if snapshot is None else snapshot.unionByName(changes)
-    return _latest_copies(rows)
+    rows = _stored_copies(spark, changes_dir, snapshot_dir)
+    copies, single = split_rows(rows, (F.col("appointment_id"), repeated_keys(rows, F.col("appointment_id"))))
+    return _latest_copies(copies).unionByName(single)
 
 
 def compact_changes(spark: SparkSession, changes_dir: str, snapshot_dir: str) -> int:
@@ -114,8 +121,13 @@ def current_appointments(
     snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Silver appointments as of the last merged batch: latest load per ID, known patients only."""
-    latest = merged_changes(spark, changes_dir, snapshot_dir)
-    return drop_orphans(latest, patients, "patient_id").select(*STG_APPOINTMENTS_COLUMNS)
+    rows = _stored_copies(spark, changes_dir, snapshot_dir)
+    key, patient = F.col("appointment_id"), F.col("patient_id")
+    unclear, clear = split_rows(
+        rows, (key, repeated_keys(rows, key)), (patient, missing_keys(rows, patient, patients, "patient_id"))
+    )
+    known = drop_orphans(_latest_copies(unclear), patients, "patient_id")
+    return known.unionByName(clear.select(known.columns)).select(*STG_APPOINTMENTS_COLUMNS)
 
 
 def store_appointments(
