@@ -42,6 +42,18 @@ def test_monthly_figures(worked_case):
     ]
 
 
+def test_patients_per_month_counts_each_patient_once_a_month(spark):
+    visits = [
+        ("P1", "2023-12-31 23:00:00"), ("P1", "2024-01-01 00:00:00"), ("P1", "2024-01-20 09:00:00"),
+        ("P2", "2024-01-20 09:00:00"), ("P1", "2035-05-01 00:00:00"), ("P2", "1969-12-31 00:00:00"),
+        ("P3", None), (None, "2024-01-20 09:00:00"),
+    ]
+    rows = spark.createDataFrame(visits, "patient_id string, at string").selectExpr("patient_id", "cast(at as timestamp_ntz) as scheduled_at")
+    assert {r.month: r.active_patients for r in gold.patients_per_month(rows).collect()} == {
+        dt.date(1969, 12, 1): 1, dt.date(2023, 12, 1): 1, dt.date(2024, 1, 1): 2, dt.date(2035, 5, 1): 1, None: 1,
+    }
+
+
 def test_revenue_growth_spans_gaps(worked_case):
     _, _, _, stg_a = worked_case
     rows = reports.revenue_growth(gold.agg_monthly_appointments(stg_a)).collect()
