@@ -29,6 +29,13 @@ def test_accepted_values_and_relationships(spark):
     assert [r.a for r in orphans] == ["A2"]
 
 
+def test_relationships_keep_every_row_of_a_missing_parent(spark):
+    child = spark.range(1000).selectExpr("id", "if(id % 10 = 0, null, concat('P', id % 7)) as p")
+    parent = spark.createDataFrame([("P1",), ("P1",), ("P2",), (None,), ("P5",), ("P6",)], "q string")
+    found = sorted(r.id for r in quality.check_relationships(child, "p", parent, "q").collect())
+    assert found == [i for i in range(1000) if i % 10 and i % 7 in (0, 3, 4)]
+
+
 def test_revenue_and_rate_bounds(spark):
     monthly = spark.createDataFrame(
         [
