@@ -110,3 +110,12 @@ def test_failed_write_leaves_the_old_table(spark, scratch):
     assert warehouse.table("silver", "numbers").count() == 5
     doubled = warehouse.save(warehouse.table("silver", "numbers").union(spark.range(5)), "silver", "numbers")
     assert doubled.count() == 10 and warehouse.stored_tables("silver") == ["numbers"]
+
+
+def test_tables_store_ids_as_differences(spark, scratch):
+    ids = spark.range(0, 50_000, 1, 1).select(F.format_string("A%010d", "id").alias("appointment_id"))
+    warehouse = Warehouse(spark, scratch, catalog=False)
+    stored = warehouse.save(ids, "silver", "ids")
+    assert stored.exceptAll(ids).isEmpty() and stored.count() == 50_000
+    size = sum(entry.stat().st_size for entry in os.scandir(warehouse.path("silver", "ids")) if entry.name.endswith(".parquet"))
+    assert size < 10_000
