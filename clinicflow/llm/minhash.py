@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
 #: Sets of a candidate group that are compared within one task; larger groups are compared block by block.
 BLOCK_SETS = 1024
 
+#: Up to so many sets are compared pair by pair, more of them in one matrix.
+PAIRWISE_SETS = 6
+
 #: Lets Spark filter the texts by a Bloom filter of the wanted keys before it shuffles them to
 #: be joined. Spark builds one only for a side with a selective condition; it takes 4 MB.
 FILTER_BEFORE_SHUFFLE = {
@@ -72,6 +76,19 @@ def band_hashes(elements: np.ndarray, bounds: np.ndarray, bands: int, rows: int)
     return out.view(np.int64)
 
 
+def sorted_sets(elements: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The different elements of each item in ascending order."""
+    elements = elements.copy()
+    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        elements[first:last].sort()
+    new = np.ones(len(elements) + 1, bool)
+    np.not_equal(elements[1:], elements[:-1], out=new[1:-1])
+    new[bounds] = True
+    cuts = (np.cumsum(new) - 1)[bounds].tolist()
+    elements = elements[new[:-1]]
+    return [elements[first:last] for first, last in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 def content_ids(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A 16-byte id of each non-empty item's elements with their counts, whatever their order."""
     if len(bounds) < 2:
@@ -132,12 +149,13 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     ``groups`` lists each group's ``key`` in ascending order and its ``n_blocks``, the
     blocks of ``BLOCK_SETS`` sets to compare. Near copies mostly share many bands with
     the same sets. Such equal groups count as one, which all their members tell from the
-    groups' sizes and combined ids. The bands are shuffled once, to be counted and joined.
+    groups' sizes and combined ids. The bands are shuffled once, to be counted and joined,
+    and never sorted: a hash table holds the few that are shared.
     """
     buckets = sets.select("short_id", F.explode("bands").alias("key")).repartition("key")
     shared = buckets.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("short_id").alias("ids")).filter("n > 1")
     return (
-        buckets.join(shared, "key")
+        buckets.join(shared.hint("shuffle_hash"), "key")
         .groupBy("short_id", "n", "ids")
         .agg(F.min("key").alias("key"))
         .groupBy("short_id")
@@ -179,7 +197,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, item_text: Column, elements: El
             sets = []
             for block in text_blocks(batch.column("text")):
                 hashes, bounds, _ = elements(block)
-                sets += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                sets += sorted_sets(hashes, bounds)
             keys = zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high")), strict=True)
             values = zip(*(batch.column(c).to_pylist() for c in ("set_id", "copies", "own", "earlier")), sets, strict=True)
             for key, value in zip(keys, values, strict=True):
@@ -211,6 +229,11 @@ def _links_within(members: dict[bytes, tuple], group: tuple | None, threshold: f
     if len(members) < 2:
         return []
     ids, copies, own, earlier, sets = zip(*members.values(), strict=True)
+    if len(members) == 2:
+        apart = group[1] != group[2] and own[0] == own[1]
+        if apart or not set(earlier[0]).isdisjoint(earlier[1]) or not _alike(*sets, threshold):
+            return []
+        return [(ids[0], ids[0], copies[1]), (ids[1], ids[0], copies[0])]
     links = similar(sets, threshold)
     if group[1] != group[2]:
         side = np.array(own)
@@ -235,16 +258,29 @@ def _link_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["set_id", "lead", "n_linked"])
 
 
+def _alike(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``threshold`` or more."""
+    total = len(a) + len(b)
+    if min(len(a), len(b)) < threshold * max(len(a), len(b)) - 1e-9:
+        return False
+    both = np.concatenate((a, b))
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared >= threshold * (total - shared) - 1e-9
+
+
 def similar(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """Which of the sorted sets have a Jaccard similarity of ``threshold`` or more; no set with itself."""
     n = len(sets)
+    if n <= PAIRWISE_SETS:
+        links = np.zeros((n, n), bool)
+        for i, j in combinations(range(n), 2):
+            links[i, j] = links[j, i] = _alike(sets[i], sets[j], threshold)
+        return links
     sizes = np.array([len(s) for s in sets])
-    if n == 2:
-        shared = len(np.intersect1d(*sets, assume_unique=True))
-        return np.array([[False, True], [True, False]]) & bool(shared >= threshold * (sizes.sum() - shared) - 1e-9)
     owner = np.repeat(np.arange(n), sizes)
-    elements = np.concatenate(sets) if n else np.empty(0, np.uint64)
-    order = np.argsort(elements, kind="stable")
+    elements = np.concatenate(sets)
+    order = np.argsort(elements)
     elements, owner = elements[order], owner[order]
     column = np.cumsum(np.concatenate(([0], elements[1:] != elements[:-1])))[: len(elements)]
     common = np.bincount(column)[column] > 1 if len(column) else np.empty(0, bool)

@@ -1,7 +1,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from clinicflow.llm.fuzzy_lines import repeated_fuzzy_lines, without_repeated_lines
+from clinicflow.llm.minhash import candidate_groups, similar, sorted_sets
 from tests.llm import corpus
 
 LINE = "this line of text is long enough that one small change leaves it much the same, number "
@@ -59,3 +62,22 @@ def test_links_are_those_of_all_pairs(spark):
     wanted = {i for i in range(len(lines)) if top(i) != i}
     assert len(wanted) > 200 and removed <= wanted
     assert len(removed) >= 0.97 * len(wanted)
+
+
+def test_groups_of_any_size_are_compared_alike():
+    dice = np.random.default_rng(3)
+    for n in range(12):
+        items = [dice.integers(0, 12, dice.integers(1, 30)).astype(np.uint64) for _ in range(n)]
+        sets = sorted_sets(np.concatenate([np.empty(0, np.uint64), *items]), np.cumsum([0, *map(len, items)]))
+        assert [s.tolist() for s in sets] == [sorted(set(i.tolist())) for i in items]
+        plain = [set(s.tolist()) for s in sets]
+        wanted = [[i != j and len(a & b) >= 0.6 * len(a | b) for j, b in enumerate(plain)] for i, a in enumerate(plain)]
+        assert similar(sets, 0.6).tolist() == wanted
+
+
+def test_bands_are_joined_without_sorting_them(spark):
+    sets = spark.createDataFrame([(1, [10, 11]), (2, [10, 12]), (3, [13, 14])], "short_id long, bands array<long>")
+    groups = candidate_groups(sets)
+    assert {r.short_id: [g.key for g in r.groups] for r in groups.collect()} == {1: [10], 2: [10]}
+    plan = groups._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
