@@ -29,13 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicflow.plans import (
     checks, episodes, gold, identity, profiles, quarantine, refresh, reports, research, reviews, scheduling, silver,
 )
-from clinicflow.session import default_warehouse, ensure_checkpoint_dir
+from clinicflow.session import default_warehouse, ensure_checkpoint_dir, settings
 from clinicflow.sources.csv import read_csv_text, write_csv
 from clinicflow.sources.files import delete_folder
 from clinicflow.sources.layers import Warehouse
 from clinicflow.sources.raw import DEFAULT_LOAD_TIME, read_export
 
 
+#: Clinic tables take about 10 bytes a row, so a task of Spark's usual size would hold the
+#: IDs of many million rows in memory. Smaller tasks bound that, however large the tables are.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+
 class ClinicExports:
     """Raw exports of one folder and the silver and gold tables derived from them (lazy)."""
 
@@ -96,8 +104,9 @@ class ClinicExports:
         folder = f"{default_warehouse(self.spark, self.source_dir)}/check-runs/{uuid.uuid4().hex}"
         try:
             wh = Warehouse(self.spark, folder, catalog=False)
-            built, _ = refresh.build_models(wh, self.as_of, bronze=self.raw, run_checks=False)
-            return check(built).checkpoint()
+            with settings(self.spark, SMALL_TASKS):
+                built, _ = refresh.build_models(wh, self.as_of, bronze=self.raw, run_checks=False)
+                return check(built).checkpoint()
         finally:
             delete_folder(self.spark, folder)
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.components import connected_components
 from clinicflow.llm.python_tasks import map_batches
-from clinicflow.llm.storage import settings, stored
+from clinicflow.llm.storage import stored
 from clinicflow.llm.text_blocks import TextBlock, mix, text_blocks
+from clinicflow.session import settings
 
 #: Sets of a candidate group that are compared within one task; larger groups are compared block by block.
 BLOCK_SETS = 1024

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from clinicflow.jobs import SMALL_TASKS, ClinicExports
 from clinicflow.operators import quality
 from clinicflow.plans import checks
 from tests.helpers import single_column
@@ -63,3 +64,16 @@ def test_declared_checks_count_and_gate(spark):
     assert [n for _, n in failed] == [1, 1]
     with pytest.raises(checks.QualityGateError, match="unique"):
         raise checks.QualityGateError(failed)
+
+
+def test_checks_of_built_tables_run_in_small_tasks(spark, small_dir):
+    before = {name: spark.conf.get(name) for name in SMALL_TASKS}
+    seen = []
+
+    def check(tables):
+        seen.append({name: spark.conf.get(name) for name in SMALL_TASKS})
+        return checks.unique_violations(tables)
+
+    assert ClinicExports(spark, small_dir).checked(check).count() == 0
+    assert seen == [SMALL_TASKS] and before != SMALL_TASKS
+    assert {name: spark.conf.get(name) for name in SMALL_TASKS} == before
